@@ -91,6 +91,7 @@ def stage_per_station(df: DataFrame, stage_root: str, station_col: str,
         "file_name", F.concat(F.col(station_col), F.lit(f"_{day}.csv")))
     (named.repartition("file_name")
      .write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("file_name")
      .options(**CSV_OPTIONS)
      .csv(f"{stage_root.rstrip('/')}/run_date={day}"))
