@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -25,6 +25,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if v is pd.NaT:

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Header line, RFC 4180 quoting, and text kept exactly: Spark trims leading and
+# trailing spaces of unquoted values unless told not to.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
