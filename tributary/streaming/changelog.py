@@ -40,5 +40,8 @@ class KeyedChangelog:
                     raise
                 return spark.createDataFrame([], schema)
             raise
-        latest = changes.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-        return changes.join(latest, [*self.keys, "batch_id"], "left_semi").drop("batch_id")
+        latest = changes.groupBy(*self.keys).agg(F.max("batch_id").alias("_latest"))
+        # Keys may hold nulls (a station name), so they are matched null-safely.
+        cond = [changes[k].eqNullSafe(latest[k]) for k in self.keys]
+        cond.append(changes["batch_id"] == latest["_latest"])
+        return changes.join(latest, cond, "left_semi").drop("batch_id")
