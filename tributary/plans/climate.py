@@ -144,21 +144,27 @@ MIN_T_STAT = 4.0
 def climate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely shift in each station's daily mean temperature.
 
-    The series is first made free of the seasonal cycle by subtracting the
-    station's mean for each calendar month.  The split that maximises the
-    CUSUM statistic |S_k - k * S_n / n| is the candidate change point; it is
-    flagged when the shift of the mean is large and the two-sample t
-    statistic is high.  All steps are window aggregates over a station's
-    daily series.
+    Each station's series is compared with the mean of all other stations
+    on the same day, which removes the seasonal cycle and the weather that
+    stations share; a sensor move or a new screen shows as a step in that
+    difference.  The split maximising the CUSUM statistic
+    |S_k - k * S_n / n| of the difference series is the candidate change
+    point; it is flagged when the shift of the mean is large and the
+    two-sample t statistic is high.  A step at one station moves the others'
+    reference by 1/(n-1) of its size, so a network of a few dozen stations
+    keeps it below the reporting threshold.  The regional mean is one
+    aggregate per day; everything else is window aggregates over a
+    station's daily series.
     """
     temp = per_station_day(_daily(spark, data_dir), "mean_temp", "t").where(
         F.col("t").isNotNull())
-    season = Window.partitionBy(STATION, F.month(DAY))
-    anomalies = temp.select(STATION, DAY, (F.col("t") - F.avg("t").over(season)).alias("a"))
+    regional = temp.groupBy(DAY).agg(F.sum("t").alias("_sum"), F.count("t").alias("_n"))
+    diffs = temp.join(regional, DAY).where(F.col("_n") > 1).select(
+        STATION, DAY, (F.col("t") - (F.col("_sum") - F.col("t")) / (F.col("_n") - 1)).alias("a"))
     ordered = Window.partitionBy(STATION).orderBy(DAY)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(STATION)
-    cum = anomalies.select(
+    cum = diffs.select(
         STATION, DAY, "a",
         F.row_number().over(ordered).alias("k"),
         F.sum("a").over(running).alias("s_k"),
@@ -178,7 +184,7 @@ def climate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     after = (F.col("b.s_n") - F.col("b.s_k")) / (n - k)
     sse = (F.col("b.q_k") - k * before * before) + (
         (F.col("b.q_n") - F.col("b.q_k")) - (n - k) * after * after)
-    sd = F.sqrt(sse / (n - 2))
+    sd = F.sqrt(F.greatest(sse, F.lit(0.0)) / (n - 2))
     t_stat = (after - before) / (sd * F.sqrt(F.lit(1.0) / k + F.lit(1.0) / (n - k)))
     return best.select(
         STATION, F.col("b.change_date").alias("change_date"),
