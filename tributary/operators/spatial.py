@@ -77,14 +77,17 @@ MAX_RADIUS_KM = math.pi * EARTH_RADIUS_KM
 
 
 def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
-            left_cols: tuple[str, str], right_cols: tuple[str, str]) -> DataFrame:
+            left_cols: tuple[str, str], right_cols: tuple[str, str],
+            exclude_same_key: bool = False) -> DataFrame:
     """For each left point, the nearest right point (ties to the smallest key) and its distance.
 
     Points are searched in rings of doubling radius; a point is settled at
     the first radius within which it has any neighbour, because every point
     within that radius lies in the searched cells.  Only unsettled points go
     on to the next, coarser ring, so the coarse rings see few points.  Each
-    ring's unsettled set is checkpointed to cut the lineage.
+    ring's unsettled set is checkpointed to cut the lineage.  With
+    ``exclude_same_key`` a point never pairs with the point of its own key,
+    for the nearest other station of one set.
     """
     checkpoint_root(left.sparkSession)
     radius = FIRST_RADIUS_KM
@@ -93,6 +96,8 @@ def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
     while True:
         pairs = pairs_within(pending, right.select(right_key, *right_cols), radius,
                              left_cols=left_cols, right_cols=right_cols)
+        if exclude_same_key:
+            pairs = pairs.where(F.col(left_key) != F.col(right_key))
         best = pairs.groupBy(left_key).agg(F.min(F.struct(
             F.col("distance_km").alias("d"), F.col(right_key).alias("k"))).alias("b")).select(
             left_key, F.col("b.k").alias(right_key), F.col("b.d").alias("distance_km"))
