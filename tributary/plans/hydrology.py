@@ -215,3 +215,28 @@ def rating_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_intercept(y, x).alias("ln_a"), F.regr_r2(y, x).alias("r2"))
     return out.where(F.col("n") >= MIN_RATING_SAMPLES).select(
         STATION, F.exp("ln_a").alias("a"), "b", "n", "r2")
+
+
+# Daily water temperature above which a site is in exceedance, deg C.
+TEMPERATURE_THRESHOLD_C = 15.0
+
+
+def water_temperature_exceedance(spark: SparkSession, data_dir: str,
+                                 threshold: float = TEMPERATURE_THRESHOLD_C) -> DataFrame:
+    """Runs of consecutive days whose daily water temperature exceeded the threshold.
+
+    A day's temperature is the largest valid 'Water Temperature' reading of
+    the site on that date, whatever the site's name; a missing day ends a
+    run.  Runs are found as islands: consecutive dates minus their rank
+    within the site's exceeding days are constant along a run.
+    """
+    readings = _tables(spark, data_dir).sensor_daily.where(
+        F.col("Parameter") == "Water Temperature")
+    daily = readings.groupBy("station_number", "Date").agg(F.max(valid("Value")).alias("t"))
+    hot = daily.where(F.col("t") > F.lit(float(threshold)))
+    w = Window.partitionBy("station_number").orderBy("Date")
+    island = F.date_sub(F.col("Date"), F.row_number().over(w).cast("int"))
+    runs = hot.withColumn("_island", island).groupBy("station_number", "_island").agg(
+        F.min("Date").alias("run_start"), F.max("Date").alias("run_end"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("t").alias("peak"))
+    return runs.select("station_number", "run_start", "run_end", "days", "peak")
