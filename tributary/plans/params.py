@@ -37,14 +37,14 @@ class DateWindow:
 
 def date_bounds(frames: list[tuple[DataFrame, str]]) -> tuple[dt.date | None, dt.date | None]:
     """Earliest and latest date over several (frame, date column) pairs."""
-    lo, hi = None, None
+    dates = None
     for df, col in frames:
-        row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-        if row is None or row["lo"] is None:
-            continue
-        lo = row["lo"] if lo is None else min(lo, row["lo"])
-        hi = row["hi"] if hi is None else max(hi, row["hi"])
-    return lo, hi
+        part = df.select(F.col(col).cast("date").alias("d"))
+        dates = part if dates is None else dates.unionByName(part)
+    if dates is None:
+        return None, None
+    row = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    return (None, None) if row is None else (row["lo"], row["hi"])
 
 
 def sync_window(as_of, start=None, end=None) -> DateWindow:

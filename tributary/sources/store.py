@@ -79,34 +79,26 @@ class SnapshotStore:
         self.base_path = base_path
         self.manifest_path = f"{self.root}/_manifest"
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            df.columns
-            return df
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
+    def _entries(self) -> list:
+        """The manifest's rows: one small row per commit, read in one job."""
+        m = Ledger(self.spark, self.manifest_path).frame()
+        return [] if m is None else m.collect()
 
     def current(self) -> tuple[int, str]:
         """The committed (version, path) that readers should use."""
-        m = self._manifest()
-        if m is not None:
-            row = m.orderBy(F.col("version").desc()).first()
-            if row is not None:
-                return int(row["version"]), row["path"]
+        return self._current(self._entries())
+
+    def _current(self, entries: list) -> tuple[int, str]:
+        if entries:
+            row = max(entries, key=lambda r: r["version"])
+            return int(row["version"]), row["path"]
         return 0, self.base_path
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current()[1])
 
     def committed_path(self, key: str) -> str | None:
-        m = self._manifest()
-        if m is None:
-            return None
-        row = m.where(F.col("run_key") == key).first()
-        return None if row is None else row["path"]
+        return next((r["path"] for r in self._entries() if r["run_key"] == key), None)
 
     def snapshot_path(self, key: str) -> str:
         return f"{self.root}/snapshots/{key}"
@@ -116,10 +108,11 @@ class SnapshotStore:
 
         Idempotent per ``key``: a key already committed is not written again.
         """
-        done = self.committed_path(key)
+        entries = self._entries()
+        done = next((r["path"] for r in entries if r["run_key"] == key), None)
         if done is not None:
             return done
-        version, current_path = self.current()
+        version, current_path = self._current(entries)
         path = self.snapshot_path(key)
         if path == current_path:
             raise ValueError("refusing to overwrite the snapshot being read")
