@@ -36,13 +36,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has no such setting (a local test run), a fresh local
-    folder is created and registered, so later calls see the same folder.
+    When the session has no such setting and runs in local mode (a test or a
+    laptop), a fresh local folder is created and registered, so later calls
+    see the same folder.  A cluster session without the setting is an error:
+    executors on other machines could not see a local folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="tributary-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.feeds import CLIMATE, SENSOR_EXCLUDED_PARAMETERS, SENSOR_PARAMETERS
 from tributary.functions.expressions import nan_to_null, published_flag, station_id_text
 from tributary.operators.reconcile import classify_observations
-from tributary.plans.observations import stored_flat
+from tributary.plans.observations import stored_flat, stored_in_window
+from tributary.plans.params import DateWindow
 from tributary.plans.prepare import normalize_climate_daily
 from tributary.session import work_dir
 from tributary.sources.tables import Tables, as_date, table_path
@@ -258,10 +259,17 @@ def start_observation_classification(spark: SparkSession, daily_path: str, catal
         ranked += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
     chosen = s.groupBy(*CLIMATE_KEYS).agg(F.min(F.struct(*ranked)).alias("_pick")).select(
         *CLIMATE_KEYS, *[F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(order)])
-    stored = stored_flat(records, CLIMATE)
     log = KeyedChangelog(root, CLIMATE_KEYS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Only stored records of the batch's days are read: the day range is
+        # pushed into the store's scan as a text range on its datetime column.
+        bounds = batch.agg(F.min(CLIMATE.date_col).alias("lo"),
+                           F.max(CLIMATE.date_col).alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        window = DateWindow(bounds["lo"], bounds["hi"])
+        stored = stored_flat(stored_in_window(records, window), CLIMATE)
         labelled = classify_observations(batch, stored, CLIMATE)
         log.write_batch(labelled.select(*CLIMATE_KEYS, "action", "id"), batch_id)
 
