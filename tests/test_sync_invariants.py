@@ -54,3 +54,35 @@ def test_commit_is_idempotent_per_key(spark, scratch, tiny_dir):
     p1 = store.commit(t.water_records.limit(5), "k1")
     p2 = store.commit(t.water_records, "k1")
     assert p1 == p2 and store.read().count() == 5
+
+
+def test_backfill_restarts_at_month_granularity(spark, tiny_dir, scratch, monkeypatch):
+    from tributary.plans.gather import hydro_history
+    from tributary.plans.prepare import prepared_hydro
+    from tributary.sources import store as store_module
+    from tributary.sources.store import Ledger
+
+    t = Tables(spark, tiny_dir)
+    history = hydro_history(t)
+    real_commit = store_module.SnapshotStore.commit
+
+    def dies(self, df, key):
+        raise RuntimeError("stopped before the final commit")
+
+    monkeypatch.setattr(store_module.SnapshotStore, "commit", dies)
+    try:
+        observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
+    except RuntimeError:
+        pass
+    months = Ledger(spark, f"{scratch}/_months").frame().count()
+    assert months == len(observations.month_windows(history))
+    monkeypatch.setattr(store_module.SnapshotStore, "commit", real_commit)
+    calls = []
+    original = observations.classify
+    monkeypatch.setattr(observations, "classify",
+                        lambda *a, **k: calls.append(1) or original(*a, **k))
+    labelled, path = observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
+    assert calls == []
+    once = observations.sync_hydro_observations(spark, tiny_dir, store_dir=f"{scratch}/once")
+    assert labelled.count() == once.count()
+    assert spark.read.parquet(path).count() == t.water_records.count()

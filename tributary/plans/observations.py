@@ -22,6 +22,7 @@ finishes the run and a rerun after success changes nothing twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -298,6 +299,10 @@ def month_windows(history: DateWindow) -> list[DateWindow]:
     return out
 
 
+# Months of a backfill labelled at the same time, as concurrent Spark jobs.
+CONCURRENT_MONTHS = 4
+
+
 def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateWindow,
                   root: str, prepare) -> tuple[DataFrame, str]:
     """Sync a feed's history one calendar month at a time.
@@ -313,23 +318,28 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
     ledger = Ledger(spark, f"{root}/_months")
     version, _ = store.current()
     records = store.read()
-    labelled_paths = []
-    for window in month_windows(history):
+    done = ledger.frame()
+    finished = set() if done is None else {r["run_key"] for r in done.collect()}
+
+    def run_month(window: DateWindow) -> str:
         key = run_key("backfill-month", spec.name, window.start, window.end, version)
         folder = f"{root}/runs/{key}"
-        if ledger.done(key) is None:
-            labelled = classify(prepare(t, window), records, spec, window)
-            labelled.write.mode("overwrite").parquet(f"{folder}/classified")
-            classified = spark.read.parquet(f"{folder}/classified")
-            patches = reconcile.patch_records(
-                classified.where(F.col("action") == "update"),
-                stored_in_window(records, window), spec)
-            patches.write.mode("overwrite").parquet(f"{folder}/patches")
-            stage_per_station(staged_rows(classified.where(F.col("action") == "insert"), spec),
-                              f"{root}/staged/{spec.name}", spec.station_col,
-                              str(window.end))
-            ledger.mark(key, folder)
-        labelled_paths.append(folder)
+        if key in finished:
+            return folder
+        labelled = classify(prepare(t, window), records, spec, window)
+        labelled.write.mode("overwrite").parquet(f"{folder}/classified")
+        classified = spark.read.parquet(f"{folder}/classified")
+        patches = reconcile.patch_records(classified.where(F.col("action") == "update"),
+                                          stored_in_window(records, window), spec)
+        patches.write.mode("overwrite").parquet(f"{folder}/patches")
+        stage_per_station(staged_rows(classified.where(F.col("action") == "insert"), spec),
+                          f"{root}/staged/{spec.name}", spec.station_col, str(window.end))
+        ledger.mark(key, folder)
+        return folder
+
+    # Months are independent, so a few run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_MONTHS) as pool:
+        labelled_paths = list(pool.map(run_month, month_windows(history)))
     classified = spark.read.parquet(*[f"{p}/classified" for p in labelled_paths])
     patches = spark.read.parquet(*[f"{p}/patches" for p in labelled_paths])
     snapshot = reconcile.replace_records(records, patches, in_padded_window(history))

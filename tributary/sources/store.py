@@ -40,8 +40,9 @@ def run_key(*parts) -> str:
 class Ledger:
     """An append-only list of finished steps: (key, path) rows in a Parquet folder.
 
-    A step is done once its row is appended, which happens only after the
-    step's output is completely written.
+    A step is done once its row is written, which happens only after the
+    step's output is completely written.  Each entry is its own subfolder, so
+    steps running as concurrent Spark jobs never write into the same folder.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,7 +51,8 @@ class Ledger:
 
     def frame(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path)
+            df = (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                  .parquet(self.path))
             df.columns
             return df
         except AnalysisException as err:
@@ -67,7 +69,7 @@ class Ledger:
 
     def mark(self, key: str, path: str, version: int = 0) -> None:
         entry = self.spark.createDataFrame([(version, key, path)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.path)
+        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{key}")
 
 
 class SnapshotStore:
@@ -117,6 +119,5 @@ class SnapshotStore:
         if path == current_path:
             raise ValueError("refusing to overwrite the snapshot being read")
         df.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version + 1, key, path)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        Ledger(self.spark, self.manifest_path).mark(key, path, version + 1)
         return path
