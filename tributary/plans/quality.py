@@ -316,3 +316,88 @@ def rounding_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.rint(scaled) / F.lit(100000.0)).alias("rounded"))
         out = ties if out is None else out.unionByName(ties)
     return out
+
+
+def _catalog_attributes(t: Tables) -> list[tuple[str, DataFrame, list[str]]]:
+    """(feed, catalog as station_id plus synced attributes, attribute names) per feed."""
+    return [
+        ("hydro", t.hydro_stations.select(
+            F.col("STATION_NUMBER").alias("station_id"), F.col("STATION_NAME").alias("name"),
+            nan_to_null("LATITUDE").alias("lat"), nan_to_null("LONGITUDE").alias("lon"),
+            F.col("HYD_STATUS").alias("status")), ["name", "lat", "lon", "status"]),
+        ("sensor", t.sensor_stations.select(
+            "station_id", F.col("station_name").alias("name"), nan_to_null("lat").alias("lat"),
+            nan_to_null("long").alias("lon"), F.col("end_date").cast("string").alias("status")),
+         ["name", "lat", "lon", "status"]),
+        ("climate", t.climate_stations.select(
+            station_id_text("station_id").alias("station_id"), "name",
+            nan_to_null("latitude_decimal").alias("lat"),
+            nan_to_null("longitude_decimal").alias("lon"),
+            F.concat_ws("/", nan_to_null("dly_last_year").cast("string"),
+                        nan_to_null("hly_last_year").cast("string")).alias("status")),
+         ["name", "lat", "lon", "status"]),
+    ]
+
+
+def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog stations listed more than once with differing synced attributes.
+
+    The syncs keep one copy of such a station; this report shows which
+    stations are affected and what differs (names, coordinates, status input).
+    """
+    out = None
+    for feed, rows, _ in _catalog_attributes(Tables(spark, data_dir)):
+        def variants(*cols):
+            return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
+
+        grouped = rows.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(
+            F.count(F.lit(1)).alias("copies"),
+            variants("name", "lat", "lon", "status").alias("variants"),
+            variants("name").alias("names"), variants("lat", "lon").alias("locations"),
+            variants("status").alias("statuses"))
+        part = grouped.where(F.col("variants") > 1).select(
+            F.lit(feed).alias("feed"), "station_id", "copies", "variants", "names", "locations",
+            "statuses")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Days without any reading after which an active station counts as silent.
+SILENT_DAYS = 60
+
+
+def silent_active_stations(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Stations the store marks ACTIVE whose feeds sent no reading in the last 60 days.
+
+    A station of type SURFACE_WATER is heard through the hydrometric and the
+    sensor sources, a CLIMATE station through the climate source.  The check
+    runs as of the latest reading unless a date is given.
+    """
+    import datetime as dt
+
+    t = Tables(spark, data_dir)
+    end = as_date(as_of) if as_of is not None else latest_date(
+        [(t.hydro_flow, "Date"), (t.hydro_level, "Date"), (t.sensor_daily, "Date"),
+         (t.climate_daily, "datetime")])
+    heard = (
+        t.hydro_flow.select(F.col("STATION_NUMBER").alias("station_id"), F.col("Date").alias("d"),
+                            F.lit("SURFACE_WATER").alias("monitoring_type"))
+        .unionByName(t.hydro_level.select(F.col("STATION_NUMBER").alias("station_id"),
+                                          F.col("Date").alias("d"),
+                                          F.lit("SURFACE_WATER").alias("monitoring_type")))
+        .unionByName(t.sensor_daily.select(F.col("station_number").alias("station_id"),
+                                           F.col("Date").alias("d"),
+                                           F.lit("SURFACE_WATER").alias("monitoring_type")))
+        .unionByName(t.climate_daily.select(F.col("ec_station_id").alias("station_id"),
+                                            F.col("datetime").alias("d"),
+                                            F.lit("CLIMATE").alias("monitoring_type")))
+        .where(F.col("d") <= F.lit(end))
+        .groupBy("station_id", "monitoring_type").agg(F.max("d").alias("last_reading")))
+    active = t.target_stations.where(
+        (F.col("monitoring_status") == "ACTIVE") & F.col("monitoring_type").isin(*SYNCED_TYPES)
+    ).select("station_id", "monitoring_type").distinct()
+    joined = active.join(heard, ["station_id", "monitoring_type"], "left")
+    cutoff = F.lit(end - dt.timedelta(days=SILENT_DAYS - 1))
+    return joined.where(F.col("last_reading").isNull() | (F.col("last_reading") < cutoff)).select(
+        "station_id", "monitoring_type", "last_reading",
+        F.datediff(F.lit(end), F.col("last_reading")).alias("days_silent"))
