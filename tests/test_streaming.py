@@ -50,3 +50,21 @@ def test_sensor_pivot_stream_restart_from_checkpoint(spark, odd_dir, scratch):
     expected = sensor_daily_window(long, ALL).toPandas()
     a, b = diff(expected, got, list(expected.columns))
     assert not a and not b
+
+
+def test_watermark_closes_days_and_drops_later_rows(spark, scratch):
+    import datetime as dt
+
+    schema = "STATION_NUMBER string, Date date, Value double, SYMBOL string, pub_status string"
+    first = [("A", dt.date(2024, 1, d), 1.0, None, None) for d in range(1, 21)]
+    middle = [("C", dt.date(2024, 1, 18), 1.0, None, None)]
+    # Arrives two batches after the watermark (latest date minus 7 days) passed 2024-01-05;
+    # Spark filters late input with the watermark of the batch before.
+    late = [("B", dt.date(2024, 1, 5), 1.0, None, None), ("B", dt.date(2024, 1, 15), 1.0, None, None)]
+    for i, rows in enumerate((first, middle, late)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/part-{i}")
+    run = jobs.start_daily_counts(spark, f"{scratch}/src/*", f"{scratch}/out", files_per_trigger=1)
+    got = {r["day"]: r["readings"] for r in spark.read.parquet(run.sink_path).collect()}
+    assert got[dt.date(2024, 1, 5)] == 1
+    assert max(got) <= dt.date(2024, 1, 13)
+    assert dt.date(2024, 1, 15) not in got
