@@ -86,3 +86,15 @@ def test_backfill_restarts_at_month_granularity(spark, tiny_dir, scratch, monkey
     once = observations.sync_hydro_observations(spark, tiny_dir, store_dir=f"{scratch}/once")
     assert labelled.count() == once.count()
     assert spark.read.parquet(path).count() == t.water_records.count()
+
+
+def test_rerun_of_the_post_phase_finds_nothing_to_do(spark, tiny_dir, scratch):
+    from tributary.plans.post import post_all_feeds
+
+    first = {(r["feed"], r["stage"], r["action"]): r["rows"]
+             for r in post_all_feeds(spark, tiny_dir, store_dir=scratch).collect()}
+    assert sum(v for (f, s, a), v in first.items() if a != "unchanged") > 0
+    again = post_all_feeds(spark, tiny_dir, store_dir=scratch).collect()
+    changes = [(r["feed"], r["stage"], r["action"], r["rows"]) for r in again
+               if r["action"] not in ("unchanged",)]
+    assert changes == []

@@ -128,7 +128,11 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
         path = store.commit(snapshot, key)
     else:
         path = committed
-    summary = reconcile.summarize_actions(classified, spec.station_col)
+    summary_path = f"{store.root}/runs/{key}/summary"
+    if committed is None:
+        reconcile.summarize_actions(classified, spec.station_col).write.mode(
+            "overwrite").parquet(summary_path)
+    summary = spark.read.parquet(summary_path)
     return SyncResult(classified, path, stage_root, summary, patches, str(as_date(run_date)))
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.feeds import CLIMATE, HYDRO, SENSOR, WATER_RECORD_COLUMNS, FeedSpec
+from tributary.feeds import (
+    CLIMATE,
+    CLIMATE_RECORD_COLUMNS,
+    HYDRO,
+    SENSOR,
+    WATER_RECORD_COLUMNS,
+    FeedSpec,
+)
 from tributary.functions.expressions import record_day
 from tributary.operators.ids import append_sequential_ids, next_id
 from tributary.plans.gather import all_sources_latest
@@ -25,13 +33,32 @@ POST_ORDER = (SENSOR, CLIMATE, HYDRO)
 PREPARED = {"sensor": prepared_sensor, "climate": prepared_climate, "hydro": prepared_hydro}
 
 
+def staged_schema(spec: FeedSpec) -> StructType:
+    """Declared types of a feed's staged insert files (keys and compared columns)."""
+    from pyspark.sql.types import (
+        BooleanType,
+        DateType,
+        DoubleType,
+        StringType,
+        StructField,
+    )
+
+    kinds = {"double": DoubleType(), "text": StringType(), "boolean": BooleanType()}
+    return StructType([StructField(spec.station_col, StringType()),
+                       StructField(spec.date_col, DateType())]
+                      + [StructField(c.feed, kinds[c.kind]) for c in spec.compared])
+
+
 def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None,
-                   run_date=None, store_dir: str | None = None) -> DataFrame:
+                   run_date=None, store_dir: str | None = None,
+                   load_inserts: bool = True) -> DataFrame:
     """Sync stations, then observations, of every feed for one window and as-of date.
 
     Without bounds, as_of is the latest reading in the sources, the window
-    ends at as_of and starts 31 days earlier.  Returns the number of rows of
-    each (feed, stage, action).
+    ends at as_of and starts 31 days earlier.  Each feed's staged inserts are
+    then bulk-loaded into its records store (unless ``load_inserts`` is off),
+    so a rerun after a complete run finds nothing to create, update or
+    insert.  Returns the number of rows of each (feed, stage, action).
     """
     t = Tables(spark, data_dir)
     as_of_d = as_date(as_of) if as_of is not None else all_sources_latest(t)
@@ -47,9 +74,14 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
     counts = None
     for spec in POST_ORDER:
         changes = sync_feed_stations(spark, t, spec, stations, as_of_d).changes
-        obs = sync_feed_observations(spark, spec, PREPARED[spec.name](t, window),
-                                     stores[spec.records_table], window, run_day,
-                                     f"{root}/staged/{spec.name}").classified
+        result = sync_feed_observations(spark, spec, PREPARED[spec.name](t, window),
+                                        stores[spec.records_table], window, run_day,
+                                        f"{root}/staged/{spec.name}")
+        obs = result.classified
+        if load_inserts:
+            load_staged_inserts(spark, f"{result.stage_root}/run_date={result.run_date}",
+                                stores[spec.records_table], spec, staged_schema(spec),
+                                f"{root}/load_status/{spec.name}/{result.run_date}")
         part = (changes.groupBy("action").count().select(
             F.lit(spec.name).alias("feed"), F.lit("stations").alias("stage"), "action",
             F.col("count").alias("rows"))
@@ -72,14 +104,23 @@ def _parsed(raw: DataFrame, schema: StructType) -> tuple[list, F.Column]:
     return cols, bad
 
 
+def record_columns(spec: FeedSpec) -> tuple[str, ...]:
+    return CLIMATE_RECORD_COLUMNS if spec.records_table == "climate_records" else WATER_RECORD_COLUMNS
+
+
 def staged_as_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Staged hydrometric rows in the water records' shape (ids not yet assigned)."""
+    """Staged feed rows in the store records' shape (ids not yet assigned).
+
+    Measures and flags take their store names; measures the feed does not
+    carry are null; the station's name is left for the store to fill.
+    """
     targets = {c.feed: c.target for c in spec.compared}
+    kinds = {c.target: c.kind for c in spec.compared}
     values = {targets[k]: F.col(k) for k in targets if targets[k] != "published"}
     published = (F.lit(spec.published_constant) if spec.published_constant is not None
                  else F.col(next(c.feed for c in spec.compared if c.target == "published")))
     cols = []
-    for name in WATER_RECORD_COLUMNS:
+    for name in record_columns(spec):
         if name == "id":
             continue
         if name == "datetime":
@@ -94,7 +135,8 @@ def staged_as_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
         elif name == "published":
             cols.append(published.alias(name))
         else:
-            cols.append(values.get(name, F.lit(None).cast("double")).cast("double").alias(name))
+            kind = "string" if kinds.get(name) == "text" else "double"
+            cols.append(values.get(name, F.lit(None)).cast(kind).alias(name))
     return rows.select(*cols)
 
 
@@ -108,7 +150,13 @@ def load_staged_inserts(spark: SparkSession, stage_dir: str, store: SnapshotStor
     unless their station and day are already stored, so a rerun adds
     nothing twice.  The per-file status table is written and returned.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("basePath", stage_dir).csv(stage_dir)
+    try:
+        raw = spark.read.options(**CSV_OPTIONS).option("basePath", stage_dir).csv(stage_dir)
+        raw.columns
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], "file_name string, rows bigint, status string")
+        raise
     cols, bad = _parsed(raw, schema)
     typed = raw.select(F.col("file_name").cast("string").alias("file_name"), *cols,
                        bad.alias("_bad"))
@@ -129,6 +177,6 @@ def load_staged_inserts(spark: SparkSession, stage_dir: str, store: SnapshotStor
     shaped = staged_as_records(fresh, spec).withColumn("_k1", F.col("station.station_id")).withColumn(
         "_k2", F.col("datetime"))
     numbered = append_sequential_ids(shaped, ["_k1", "_k2"], next_id(records)).drop("_k1", "_k2")
-    snapshot = records.unionByName(numbered.select(*WATER_RECORD_COLUMNS))
+    snapshot = records.unionByName(numbered.select(*record_columns(spec)))
     store.commit(snapshot, run_key("load", spec.name, stage_dir, version))
     return status

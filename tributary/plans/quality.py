@@ -211,11 +211,15 @@ def _split(checked: DataFrame, out_dir: str, cols: list[str]) -> Validation:
     checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
     checked = checked.sparkSession.read.parquet(f"{out_dir}/checked")
     failures = checked.where(F.size("reasons") > 0).select(
-        *cols, F.explode("reasons").alias("reason"))
+        *[F.col(f"`{c}`") for c in cols], F.explode("reasons").alias("reason"))
     clean = checked.where(F.size("reasons") == 0).select(*cols)
     failures.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    counts = failures.groupBy("reason").count()
-    return Validation(failures, clean, counts)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    failures.groupBy("reason").count().write.mode("overwrite").parquet(f"{out_dir}/counts")
+    spark = checked.sparkSession
+    return Validation(spark.read.parquet(f"{out_dir}/quarantine"),
+                      spark.read.parquet(f"{out_dir}/clean"),
+                      spark.read.parquet(f"{out_dir}/counts"))
 
 
 def validate_hydro_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Validation:
