@@ -98,3 +98,27 @@ def test_rerun_of_the_post_phase_finds_nothing_to_do(spark, tiny_dir, scratch):
     changes = [(r["feed"], r["stage"], r["action"], r["rows"]) for r in again
                if r["action"] not in ("unchanged",)]
     assert changes == []
+
+
+def test_labels_do_not_depend_on_partitions_or_time_zone(spark, odd_dir, scratch):
+    from tests.compare import diff
+
+    t = Tables(spark, odd_dir)
+    window = hydro_history(t)
+
+    def labels():
+        return observations.classify(prepared_hydro(t, window), t.water_records, HYDRO,
+                                     window).toPandas()
+
+    base = labels()
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "America/Vancouver")
+        other = labels()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+    a, b = diff(base, other)
+    assert not a and not b
