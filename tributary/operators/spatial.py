@@ -70,10 +70,11 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, *,
     return joined.withColumn("distance_km", dist).where(F.col("distance_km") <= F.lit(radius_km))
 
 
-# First search radius of the nearest-neighbour search, doubled until every
+# First search radius of the nearest-neighbour search, widened by RADIUS_GROWTH until every
 # point has found a neighbour; half the earth's circumference covers all.
 FIRST_RADIUS_KM = 25.0
 MAX_RADIUS_KM = math.pi * EARTH_RADIUS_KM
+RADIUS_GROWTH = 4.0
 
 
 def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
@@ -81,7 +82,7 @@ def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
             exclude_same_key: bool = False) -> DataFrame:
     """For each left point, the nearest right point (ties to the smallest key) and its distance.
 
-    Points are searched in rings of doubling radius; a point is settled at
+    Points are searched in rings of growing radius; a point is settled at
     the first radius within which it has any neighbour, because every point
     within that radius lies in the searched cells.  Only unsettled points go
     on to the next, coarser ring, so the coarse rings see few points.  Each
@@ -108,5 +109,5 @@ def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
         pending = pending.join(best.select(left_key), left_key, "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        radius = min(radius * 2.0, MAX_RADIUS_KM)
+        radius = min(radius * RADIUS_GROWTH, MAX_RADIUS_KM)
     return settled
