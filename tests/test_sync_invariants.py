@@ -26,7 +26,7 @@ def test_second_sync_after_patching_finds_no_updates(spark, odd_dir, scratch):
     first = observations.run_feed_sync(spark, odd_dir, HYDRO, store_dir=scratch)
     updates = first.classified.where("action = 'update'").count()
     assert updates > 0
-    snapshot = spark.read.parquet(first.snapshot_path)
+    snapshot = first.snapshot
     assert snapshot.count() == Tables(spark, odd_dir).water_records.count()
     assert snapshot.select("id").distinct().count() == snapshot.count()
     second = observations.run_feed_sync(spark, odd_dir, HYDRO, store_dir=scratch)

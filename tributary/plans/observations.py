@@ -43,7 +43,7 @@ from tributary.plans.prepare import (
 )
 from tributary.session import work_dir
 from tributary.sources.files import read_staged, stage_per_station
-from tributary.sources.store import Ledger, SnapshotStore, run_key
+from tributary.sources.store import Ledger, SnapshotStore, in_months, months_between, run_key
 from tributary.sources.tables import Tables, as_date, scan_day_text_range
 
 WATER_MEASURES = (
@@ -102,6 +102,7 @@ class SyncResult:
     summary: DataFrame
     patches: DataFrame
     run_date: str
+    snapshot: DataFrame
 
 
 def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFrame,
@@ -124,8 +125,11 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
         inserts = classified.where(F.col("action") == "insert")
         stage_per_station(staged_rows(inserts, spec), stage_root, spec.station_col,
                           str(as_date(run_date)))
-        snapshot = reconcile.replace_records(records, patches, in_padded_window(window))
-        path = store.commit(snapshot, key)
+        # Only the months of the padded window can hold patched records, so
+        # only they are rewritten; readers keep every other month as it was.
+        months = months_between(window.padded_start, window.padded_end)
+        month_rows = reconcile.replace_records(records.where(in_months(months)), patches)
+        path = store.commit_months(month_rows, months, key)
     else:
         path = committed
     summary_path = f"{store.root}/runs/{key}/summary"
@@ -133,7 +137,8 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
         reconcile.summarize_actions(classified, spec.station_col).write.mode(
             "overwrite").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
-    return SyncResult(classified, path, stage_root, summary, patches, str(as_date(run_date)))
+    return SyncResult(classified, path, stage_root, summary, patches, str(as_date(run_date)),
+                      store.read())
 
 
 # ---------------------------------------------------------------- per-feed setup
@@ -215,8 +220,7 @@ def patch_climate_records(spark: SparkSession, data_dir: str, start=None, end=No
 def apply_observation_patches(spark: SparkSession, data_dir: str, start=None,
                               end=None) -> DataFrame:
     """The new water records snapshot after a hydrometric sync: every record, patched ones replaced."""
-    result = run_feed_sync(spark, data_dir, HYDRO, start, end)
-    return spark.read.parquet(result.snapshot_path)
+    return run_feed_sync(spark, data_dir, HYDRO, start, end).snapshot
 
 
 def stage_hydro_inserts(spark: SparkSession, data_dir: str, start=None, end=None,

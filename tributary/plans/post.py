@@ -24,7 +24,7 @@ from tributary.plans.prepare import prepared_climate, prepared_hydro, prepared_s
 from tributary.plans.stations import sync_feed_stations
 from tributary.session import work_dir
 from tributary.sources.files import CSV_OPTIONS
-from tributary.sources.store import SnapshotStore, run_key
+from tributary.sources.store import SnapshotStore, in_months, record_month, run_key
 from tributary.sources.tables import Tables, as_date
 
 # Feeds in the order the post phase syncs them; each sees the snapshots the
@@ -177,6 +177,11 @@ def load_staged_inserts(spark: SparkSession, stage_dir: str, store: SnapshotStor
     shaped = staged_as_records(fresh, spec).withColumn("_k1", F.col("station.station_id")).withColumn(
         "_k2", F.col("datetime"))
     numbered = append_sequential_ids(shaped, ["_k1", "_k2"], next_id(records)).drop("_k1", "_k2")
-    snapshot = records.unionByName(numbered.select(*record_columns(spec)))
-    store.commit(snapshot, run_key("load", spec.name, stage_dir, version))
+    numbered = numbered.select(*record_columns(spec)).checkpoint()
+    # The loaded rows' months (at most one per month of the window) are the
+    # only ones rewritten.
+    months = sorted(r[0] for r in numbered.select(record_month()).distinct().collect())
+    if months:
+        month_rows = records.where(in_months(months)).unionByName(numbered)
+        store.commit_months(month_rows, months, run_key("load", spec.name, stage_dir, version))
     return status

@@ -1,14 +1,23 @@
 """The target store's tables as immutable snapshots with an append-only manifest.
 
 Plain Parquet has no MERGE and a path cannot be overwritten while it is being
-read, so every change writes a complete new snapshot to a fresh folder and
-then switches to it by appending one row to the manifest.  Readers always see
-either the old or the new snapshot, never a half-written one:
+read, so every change is written to a fresh folder and then switched to by
+writing one manifest entry.  Readers always see either the old or the new
+version, never a half-written one:
 
 * a job that dies while writing leaves a folder the manifest never names;
 * a rerun with the same run key overwrites that folder and commits it;
 * a rerun after a successful commit finds the key in the manifest and
-  returns the committed snapshot instead of writing again.
+  returns the committed version instead of writing again.
+
+A version is either a full snapshot or a set of replaced months.  A sync only
+changes records of the days in its window, so it writes the complete new
+content of those months only, partitioned by month, and the manifest entry
+names the months it replaces.  A reader takes each month from the newest
+version that replaced it and every other month from the last full snapshot;
+the months' folders are read with partition pruning.  After a number of
+month-level versions the next commit writes a full snapshot, which bounds
+the chain a reader has to follow.
 
 The first version is the table the store was started from, which is never
 written to.
@@ -16,20 +25,29 @@ written to.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 MANIFEST_SCHEMA = StructType([
     StructField("version", LongType(), False),
     StructField("run_key", StringType(), False),
     StructField("path", StringType(), False),
+    StructField("months", ArrayType(StringType()), True),
 ])
 
+# Month-level versions a reader follows at most before a full snapshot is written.
+MAX_MONTH_VERSIONS = 8
+
+# Partition column of month-level versions.
+MONTH_COL = "_month"
+
 
 def run_key(*parts) -> str:
     """A stable key for one run, from its job name and parameters."""
@@ -37,6 +55,29 @@ def run_key(*parts) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def record_month(col: str = "datetime") -> Column:
+    """The month ('YYYY-MM') written at the start of a record's ISO datetime text."""
+    return F.substring(F.col(col), 1, 7)
+
+
+def months_between(start: dt.date, end: dt.date) -> list[str]:
+    """The months ('YYYY-MM') from the month of ``start`` to that of ``end``."""
+    out, y, m = [], start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def in_months(months: list[str], col: str = "datetime") -> Column:
+    """Records of the given months; the text range on the raw column reaches the scan."""
+    first, last = min(months), max(months)
+    y, m = int(last[:4]), int(last[5:7])
+    after = f"{y + 1:04d}-01" if m == 12 else f"{y:04d}-{m + 1:02d}"
+    return ((F.col(col) >= F.lit(first)) & (F.col(col) < F.lit(after))
+            & record_month(col).isin(*months))
+
+
 class Ledger:
     """An append-only list of finished steps: (key, path) rows in a Parquet folder.
 
@@ -67,37 +108,68 @@ class Ledger:
         row = m.where(F.col("run_key") == key).first()
         return None if row is None else row["path"]
 
-    def mark(self, key: str, path: str, version: int = 0) -> None:
-        entry = self.spark.createDataFrame([(version, key, path)], MANIFEST_SCHEMA)
+    def mark(self, key: str, path: str, version: int = 0,
+             months: list[str] | None = None) -> None:
+        entry = self.spark.createDataFrame([(version, key, path, months)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{key}")
 
 
 class SnapshotStore:
-    """One store table kept as snapshots under ``root``, starting from ``base_path``."""
+    """One store table kept as versions under ``root``, starting from ``base_path``.
+
+    ``month_of`` gives a row's month text; month-level commits (record
+    tables) need it, tables only ever committed whole do not.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base_path: str):
+    def __init__(self, spark: SparkSession, root: str, base_path: str,
+                 month_of: Callable[[], Column] = record_month):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.manifest_path = f"{self.root}/_manifest"
+        self.month_of = month_of
 
     def _entries(self) -> list:
-        """The manifest's rows: one small row per commit, read in one job."""
+        """The manifest's rows, oldest first: one small row per commit, read in one job."""
         m = Ledger(self.spark, self.manifest_path).frame()
-        return [] if m is None else m.collect()
+        return [] if m is None else sorted(m.collect(), key=lambda r: r["version"])
+
+    def _chain(self, entries: list) -> tuple[int, str, list]:
+        """(latest version, last full snapshot's path, month-level entries after it)."""
+        full, overlays = self.base_path, []
+        for row in entries:
+            if row["months"] is None:
+                full, overlays = row["path"], []
+            else:
+                overlays.append(row)
+        version = int(entries[-1]["version"]) if entries else 0
+        return version, full, overlays
 
     def current(self) -> tuple[int, str]:
-        """The committed (version, path) that readers should use."""
-        return self._current(self._entries())
-
-    def _current(self, entries: list) -> tuple[int, str]:
-        if entries:
-            row = max(entries, key=lambda r: r["version"])
-            return int(row["version"]), row["path"]
-        return 0, self.base_path
+        """The latest version number and the path of its last full snapshot."""
+        version, full, _ = self._chain(self._entries())
+        return version, full
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current()[1])
+        """The current table: each month from the newest version that replaced it."""
+        _, full, overlays = self._chain(self._entries())
+        base = self.spark.read.parquet(full)
+        if not overlays:
+            return base
+        newest: dict[str, str] = {}
+        for row in overlays:
+            for month in row["months"]:
+                newest[month] = row["path"]
+        out = base.where(~F.coalesce(self.month_of().isin(*newest), F.lit(False)))
+        by_path: dict[str, list[str]] = {}
+        for month, path in newest.items():
+            by_path.setdefault(path, []).append(month)
+        schema = StructType(base.schema.fields + [StructField(MONTH_COL, StringType())])
+        for path, months in sorted(by_path.items()):
+            part = (self.spark.read.schema(schema).option("basePath", path).parquet(path)
+                    .where(F.col(MONTH_COL).isin(*months)).drop(MONTH_COL))
+            out = out.unionByName(part)
+        return out
 
     def committed_path(self, key: str) -> str | None:
         return next((r["path"] for r in self._entries() if r["run_key"] == key), None)
@@ -105,8 +177,12 @@ class SnapshotStore:
     def snapshot_path(self, key: str) -> str:
         return f"{self.root}/snapshots/{key}"
 
+    def _check_free(self, path: str, full: str, overlays: list) -> None:
+        if path == full or any(r["path"] == path for r in overlays):
+            raise ValueError("refusing to overwrite a version being read")
+
     def commit(self, df: DataFrame, key: str) -> str:
-        """Write ``df`` as a new snapshot and switch readers to it.
+        """Write ``df`` as a new full snapshot and switch readers to it.
 
         Idempotent per ``key``: a key already committed is not written again.
         """
@@ -114,10 +190,32 @@ class SnapshotStore:
         done = next((r["path"] for r in entries if r["run_key"] == key), None)
         if done is not None:
             return done
-        version, current_path = self._current(entries)
+        version, full, overlays = self._chain(entries)
         path = self.snapshot_path(key)
-        if path == current_path:
-            raise ValueError("refusing to overwrite the snapshot being read")
+        self._check_free(path, full, overlays)
         df.write.mode("overwrite").parquet(path)
         Ledger(self.spark, self.manifest_path).mark(key, path, version + 1)
         return path
+
+    def commit_months(self, rows: DataFrame, months: list[str], key: str) -> str:
+        """Replace whole months: ``rows`` must hold every record of ``months``.
+
+        Only those months are written (partitioned by month) before readers
+        are switched to them.  After ``MAX_MONTH_VERSIONS`` month-level
+        versions the whole table is written instead.  Idempotent per ``key``.
+        """
+        entries = self._entries()
+        done = next((r["path"] for r in entries if r["run_key"] == key), None)
+        if done is not None:
+            return done
+        version, full, overlays = self._chain(entries)
+        if len(overlays) >= MAX_MONTH_VERSIONS:
+            current = self.read()
+            kept = current.where(~F.coalesce(self.month_of().isin(*months), F.lit(False)))
+            return self.commit(kept.unionByName(rows.select(*current.columns)), key)
+        path = self.snapshot_path(key)
+        self._check_free(path, full, overlays)
+        (rows.withColumn(MONTH_COL, self.month_of()).write.mode("overwrite")
+         .partitionBy(MONTH_COL).parquet(path))
+        Ledger(self.spark, self.manifest_path).mark(key, path, version + 1, sorted(months))
+        return path
