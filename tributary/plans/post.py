@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,11 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
     then bulk-loaded into its records store (unless ``load_inserts`` is off),
     so a rerun after a complete run finds nothing to create, update or
     insert.  Returns the number of rows of each (feed, stage, action).
+
+    Feeds sync in the order sensor, climate, hydro wherever they share a
+    table: the station syncs one after another, the feeds of one records
+    table one after another, and each feed's observations after its
+    stations.  Steps on different tables run as concurrent Spark jobs.
     """
     t = Tables(spark, data_dir)
     as_of_d = as_date(as_of) if as_of is not None else all_sources_latest(t)
@@ -71,21 +79,53 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
         "climate_records": SnapshotStore(spark, f"{root}/climate_records",
                                          t.path("climate_records")),
     }
+    station_done = {spec.name: threading.Event() for spec in POST_ORDER}
+
+    def station_chain() -> dict:
+        # One station table: the feeds' station syncs run one after another.
+        out = {}
+        try:
+            for spec in POST_ORDER:
+                out[spec.name] = sync_feed_stations(spark, t, spec, stations, as_of_d).changes
+                station_done[spec.name].set()
+        finally:
+            # A failed station sync must not leave observation syncs waiting;
+            # its error is raised when the results are gathered.
+            for event in station_done.values():
+                event.set()
+        return out
+
+    def observation_chain(specs: list[FeedSpec]) -> dict:
+        # Feeds sharing a records table sync one after another, each after its stations.
+        out = {}
+        for spec in specs:
+            station_done[spec.name].wait()
+            result = sync_feed_observations(spark, spec, PREPARED[spec.name](t, window),
+                                            stores[spec.records_table], window, run_day,
+                                            f"{root}/staged/{spec.name}")
+            if load_inserts:
+                load_staged_inserts(spark, f"{result.stage_root}/run_date={result.run_date}",
+                                    stores[spec.records_table], spec, staged_schema(spec),
+                                    f"{root}/load_status/{spec.name}/{result.run_date}")
+            out[spec.name] = result.classified
+        return out
+
+    tables = sorted({spec.records_table for spec in POST_ORDER})
+    with ThreadPoolExecutor(max_workers=1 + len(tables)) as pool:
+        station_future = pool.submit(station_chain)
+        obs_futures = [pool.submit(observation_chain,
+                                   [s for s in POST_ORDER if s.records_table == table])
+                       for table in tables]
+        changes = station_future.result()
+        labelled = {}
+        for future in obs_futures:
+            labelled.update(future.result())
     counts = None
     for spec in POST_ORDER:
-        changes = sync_feed_stations(spark, t, spec, stations, as_of_d).changes
-        result = sync_feed_observations(spark, spec, PREPARED[spec.name](t, window),
-                                        stores[spec.records_table], window, run_day,
-                                        f"{root}/staged/{spec.name}")
-        obs = result.classified
-        if load_inserts:
-            load_staged_inserts(spark, f"{result.stage_root}/run_date={result.run_date}",
-                                stores[spec.records_table], spec, staged_schema(spec),
-                                f"{root}/load_status/{spec.name}/{result.run_date}")
-        part = (changes.groupBy("action").count().select(
+        part = (changes[spec.name].groupBy("action").count().select(
             F.lit(spec.name).alias("feed"), F.lit("stations").alias("stage"), "action",
             F.col("count").alias("rows"))
-            .unionByName(obs.groupBy("action").count().select(
+            .unionByName(labelled[spec.name].groupBy("action").count().select(
                 F.lit(spec.name).alias("feed"), F.lit("observations").alias("stage"), "action",
                 F.col("count").alias("rows"))))
         counts = part if counts is None else counts.unionByName(part)
