@@ -160,26 +160,39 @@ def export_climate_daily(spark: SparkSession, data_dir: str, start=None, end=Non
     return df
 
 
-def run_gather(spark: SparkSession, data_dir: str, out_dir: str, window: DateWindow) -> list[Export]:
-    """All six exports for one window into ``out_dir``."""
+FEED_EXPORTS = {
+    "hydro": ("export_hydro_catalog", "export_hydro_daily"),
+    "sensor": ("export_sensor_catalog", "export_sensor_daily"),
+    "climate": ("export_climate_catalog", "export_climate_daily"),
+}
+
+
+def run_gather(spark: SparkSession, data_dir: str, out_dir: str, window: DateWindow,
+               feeds=("hydro", "sensor", "climate")) -> list[Export]:
+    """The catalog and daily exports of the given feeds for one window into ``out_dir``."""
     t = Tables(spark, data_dir)
     out = out_dir.rstrip("/")
+    wanted = {name for feed in feeds for name in FEED_EXPORTS[feed]}
+    catalogs = (
+        ("export_hydro_catalog", lambda: clean_hydro_catalog(t.hydro_stations)),
+        ("export_sensor_catalog", lambda: clean_sensor_catalog(t.sensor_stations)),
+        ("export_climate_catalog", lambda: clean_climate_catalog(t.climate_stations)),
+    )
+    dailies = (
+        ("export_hydro_daily", lambda: hydro_daily_window(t.hydro_flow, t.hydro_level, window)),
+        ("export_sensor_daily", lambda: sensor_daily_window(t.sensor_daily, window)),
+        ("export_climate_daily", lambda: climate_daily_window(t.climate_daily, window)),
+    )
     exports = []
-    for name, frame in (
-        ("export_hydro_catalog", clean_hydro_catalog(t.hydro_stations)),
-        ("export_sensor_catalog", clean_sensor_catalog(t.sensor_stations)),
-        ("export_climate_catalog", clean_climate_catalog(t.climate_stations)),
-    ):
-        path = f"{out}/{name.removeprefix('export_')}.csv"
-        write_csv_snapshot(frame, path)
-        exports.append(Export(name, frame, path, True))
-    for name, frame in (
-        ("export_hydro_daily", hydro_daily_window(t.hydro_flow, t.hydro_level, window)),
-        ("export_sensor_daily", sensor_daily_window(t.sensor_daily, window)),
-        ("export_climate_daily", climate_daily_window(t.climate_daily, window)),
-    ):
-        path = f"{out}/{name.removeprefix('export_')}.csv"
-        exports.append(Export(name, frame, path, write_csv_if_nonempty(frame, path)))
+    for name, build in catalogs:
+        if name in wanted:
+            frame, path = build(), f"{out}/{name.removeprefix('export_')}.csv"
+            write_csv_snapshot(frame, path)
+            exports.append(Export(name, frame, path, True))
+    for name, build in dailies:
+        if name in wanted:
+            frame, path = build(), f"{out}/{name.removeprefix('export_')}.csv"
+            exports.append(Export(name, frame, path, write_csv_if_nonempty(frame, path)))
     return exports
 
 

@@ -145,9 +145,9 @@ def read_climate_feed(spark: SparkSession, catalog_path: str, daily_path: str) -
 
 
 def _exported(spark: SparkSession, data_dir: str, job: str, window: DateWindow,
-              out_dir: str | None) -> str:
+              out_dir: str | None, feed: str) -> str:
     out = out_dir.rstrip("/") if out_dir else work_dir(spark, job)
-    run_gather(spark, data_dir, out, window)
+    run_gather(spark, data_dir, out, window, feeds=(feed,))
     return out
 
 
@@ -155,7 +155,7 @@ def prepare_hydro_feed(spark: SparkSession, data_dir: str, start=None, end=None,
                        out_dir: str | None = None) -> DataFrame:
     """Export, then read back the typed hydrometric rows of known stations."""
     window = hydro_history(Tables(spark, data_dir), start, end)
-    out = _exported(spark, data_dir, "prepare_hydro_feed", window, out_dir)
+    out = _exported(spark, data_dir, "prepare_hydro_feed", window, out_dir, "hydro")
     return read_hydro_feed(spark, f"{out}/hydro_catalog.csv", f"{out}/hydro_daily.csv")
 
 
@@ -163,7 +163,7 @@ def prepare_sensor_feed(spark: SparkSession, data_dir: str, start=None, end=None
                         out_dir: str | None = None) -> DataFrame:
     """Export, then read back the typed wide sensor rows of catalog sites with coordinates."""
     window = sensor_history(Tables(spark, data_dir), start, end)
-    out = _exported(spark, data_dir, "prepare_sensor_feed", window, out_dir)
+    out = _exported(spark, data_dir, "prepare_sensor_feed", window, out_dir, "sensor")
     return read_sensor_feed(spark, f"{out}/sensor_catalog.csv", f"{out}/sensor_daily.csv")
 
 
@@ -171,7 +171,7 @@ def prepare_climate_feed(spark: SparkSession, data_dir: str, start=None, end=Non
                          out_dir: str | None = None) -> DataFrame:
     """Export, then read back the typed climate rows of catalog stations, flags normalised."""
     window = climate_history(Tables(spark, data_dir), start, end)
-    out = _exported(spark, data_dir, "prepare_climate_feed", window, out_dir)
+    out = _exported(spark, data_dir, "prepare_climate_feed", window, out_dir, "climate")
     return read_climate_feed(spark, f"{out}/climate_catalog.csv", f"{out}/climate_daily.csv")
 
 
