@@ -1,6 +1,6 @@
 """Keyed change detection between incoming feed rows and what the store holds.
 
-Incoming rows and stored records meet in one join on (station, day).  Each
+Incoming rows and stored records meet in one inner join on (station, day).  Each
 incoming row is labelled:
 
 * ``insert``    - no stored record has that station and day;
@@ -63,27 +63,27 @@ def classify_observations(incoming: DataFrame, stored: DataFrame, spec: FeedSpec
 
     ``incoming`` holds one row per (station, day); ``stored`` holds flat
     stored rows with ``station_id``, ``day``, ``id`` and the target columns.
-    One left join on the key, then an aggregation on the same key, which
-    reuses the join's partitioning.  Stored duplicates of a day never
-    multiply incoming rows.
+
+    The stored side meets the incoming rows in an inner join on the key,
+    which adaptive execution may split where one key holds very many stored
+    records (a real-time station reporting all day); the matches are then
+    reduced per key (matched, any equal, lowest id) with partial aggregation
+    before any shuffle.  A 1:1 left join of the incoming rows with those
+    per-key facts gives the labels.  Stored duplicates never multiply
+    incoming rows.
     """
     keys = [spec.station_col, spec.date_col]
     inc = incoming_comparable(incoming, spec, digits)
     st = stored_comparable(stored, spec, digits)
-    joined = inc.join(st, on=keys, how="left")
     equal = rows_equal(
         (F.col(f"`{c.feed}`"), F.col(f"_stored_{i}")) for i, c in enumerate(spec.compared))
-    matched = F.col("_stored_id").isNotNull()
-    grouped = joined.groupBy(*keys).agg(
-        *[F.any_value(F.col(f"`{c}`")).alias(c) for c in spec.compared_feed],
-        F.count("_stored_id").alias("_n"),
-        F.bool_or(matched & equal).alias("_equal"),
-        F.min("_stored_id").alias("_min_id"),
-    )
-    action = (F.when(F.col("_n") == 0, F.lit("insert"))
+    facts = inc.join(st, on=keys, how="inner").groupBy(*keys).agg(
+        F.bool_or(equal).alias("_equal"), F.min("_stored_id").alias("_min_id"))
+    labelled = inc.join(facts, on=keys, how="left")
+    action = (F.when(F.col("_min_id").isNull(), F.lit("insert"))
               .when(F.col("_equal"), F.lit("unchanged"))
               .otherwise(F.lit("update")))
-    return grouped.select(
+    return labelled.select(
         *keys, *spec.compared_feed, action.alias("action"),
         F.when(action == F.lit("update"), F.col("_min_id")).cast("bigint").alias("id"))
 

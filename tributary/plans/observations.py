@@ -80,10 +80,18 @@ def incoming_one_per_key(incoming: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def classify(incoming: DataFrame, records: DataFrame, spec: FeedSpec,
-             window: DateWindow) -> DataFrame:
-    """The labelled incoming rows of the window (lazy)."""
+             window: DateWindow, work_path: str | None = None) -> DataFrame:
+    """The labelled incoming rows of the window (lazy).
+
+    With ``work_path`` the one-per-key incoming rows are written there first,
+    so the labelling's two joins read them instead of deriving them twice.
+    """
     stored = stored_flat(stored_in_window(records, window), spec)
-    return reconcile.classify_observations(incoming_one_per_key(incoming, spec), stored, spec)
+    one = incoming_one_per_key(incoming, spec)
+    if work_path is not None:
+        one.write.mode("overwrite").parquet(work_path)
+        one = one.sparkSession.read.parquet(work_path)
+    return reconcile.classify_observations(one, stored, spec)
 
 
 def staged_rows(inserts: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -115,7 +123,8 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
     labelled_path = f"{store.root}/runs/{key}/classified"
     committed = store.committed_path(key)
     if committed is None:
-        classify(incoming, records, spec, window).write.mode("overwrite").parquet(labelled_path)
+        classify(incoming, records, spec, window, f"{store.root}/runs/{key}/incoming").write.mode(
+            "overwrite").parquet(labelled_path)
     classified = spark.read.parquet(labelled_path)
 
     in_window = stored_in_window(records, window)
@@ -334,7 +343,7 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
         folder = f"{root}/runs/{key}"
         if key in finished:
             return folder
-        labelled = classify(prepare(t, window), records, spec, window)
+        labelled = classify(prepare(t, window), records, spec, window, f"{folder}/incoming")
         labelled.write.mode("overwrite").parquet(f"{folder}/classified")
         classified = spark.read.parquet(f"{folder}/classified")
         patches = reconcile.patch_records(classified.where(F.col("action") == "update"),

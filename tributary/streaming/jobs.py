@@ -270,7 +270,11 @@ def start_observation_classification(spark: SparkSession, daily_path: str, catal
             return
         window = DateWindow(bounds["lo"], bounds["hi"])
         stored = stored_flat(stored_in_window(records, window), CLIMATE)
-        labelled = classify_observations(batch, stored, CLIMATE)
+        # The batch feeds both joins of the labelling, so it is written once
+        # (replaced if the batch is replayed) and read back.
+        path = f"{root}/batches/batch_id={int(batch_id)}"
+        batch.write.mode("overwrite").parquet(path)
+        labelled = classify_observations(spark.read.parquet(path), stored, CLIMATE)
         log.write_batch(labelled.select(*CLIMATE_KEYS, "action", "id"), batch_id)
 
     query = _start(chosen, "observation_classification", f"{root}/checkpoint", sink, "update",
