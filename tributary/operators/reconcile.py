@@ -92,8 +92,9 @@ def new_observations(incoming: DataFrame, stored: DataFrame, spec: FeedSpec,
                      digits: int = ROUND_DIGITS) -> DataFrame:
     """Incoming rows, in normal form, whose (station, day) is not stored."""
     keys = [spec.station_col, spec.date_col]
+    # Distinct keys first: a key with very many stored records is collapsed map-side.
     st = stored.select(F.col("station_id").alias(spec.station_col),
-                       F.col("day").alias(spec.date_col))
+                       F.col("day").alias(spec.date_col)).distinct()
     return incoming_comparable(incoming, spec, digits).join(st, on=keys, how="left_anti")
 
 
@@ -103,7 +104,7 @@ def changed_observations(incoming: DataFrame, stored: DataFrame, spec: FeedSpec,
     keys = [spec.station_col, spec.date_col]
     inc = incoming_comparable(incoming, spec, digits)
     st = stored_comparable(stored, spec, digits)
-    present = inc.join(st.select(*keys), on=keys, how="left_semi")
+    present = inc.join(st.select(*keys).distinct(), on=keys, how="left_semi")
     cond = [present[k].eqNullSafe(st[k]) for k in keys] + [
         present[c.feed].eqNullSafe(st[f"_stored_{i}"]) for i, c in enumerate(spec.compared)]
     return present.join(st, on=cond, how="left_anti")
@@ -114,7 +115,8 @@ def first_load_rows(incoming: DataFrame, stored: DataFrame, spec: FeedSpec) -> D
 
     ``stored`` holds the stored rows already limited to the padded window.
     """
-    stations = stored.select(F.col("station_id").alias(spec.station_col))
+    # Distinct stations first: a station with very many records is collapsed map-side.
+    stations = stored.select(F.col("station_id").alias(spec.station_col)).distinct()
     return incoming.join(stations, on=[spec.station_col], how="left_anti")
 
 
