@@ -45,6 +45,10 @@ MANIFEST_SCHEMA = StructType([
 # Month-level versions a reader follows at most before a full snapshot is written.
 MAX_MONTH_VERSIONS = 8
 
+# A commit replacing more months than this writes a full snapshot instead: a
+# nightly sync touches two or three months, a backfill touches them all.
+MAX_MONTHS_PER_VERSION = 6
+
 # Partition column of month-level versions.
 MONTH_COL = "_month"
 
@@ -202,14 +206,15 @@ class SnapshotStore:
 
         Only those months are written (partitioned by month) before readers
         are switched to them.  After ``MAX_MONTH_VERSIONS`` month-level
-        versions the whole table is written instead.  Idempotent per ``key``.
+        versions, or when more than ``MAX_MONTHS_PER_VERSION`` months change,
+        the whole table is written instead.  Idempotent per ``key``.
         """
         entries = self._entries()
         done = next((r["path"] for r in entries if r["run_key"] == key), None)
         if done is not None:
             return done
         version, full, overlays = self._chain(entries)
-        if len(overlays) >= MAX_MONTH_VERSIONS:
+        if len(overlays) >= MAX_MONTH_VERSIONS or len(months) > MAX_MONTHS_PER_VERSION:
             current = self.read()
             kept = current.where(~F.coalesce(self.month_of().isin(*months), F.lit(False)))
             return self.commit(kept.unionByName(rows.select(*current.columns)), key)
