@@ -16,7 +16,10 @@ ODD_CHECKED = [
     "apply_station_changes", "patch_hydro_records", "first_load_rows", "export_sensor_daily",
     "export_climate_catalog", "monthly_flow_stats", "conflicting_source_readings",
     "validate_hydro_source", "stored_station_duplicates", "multi_owner_stations",
-    "nearest_climate_station", "provisional_backlog",
+    "nearest_climate_station", "provisional_backlog", "stream_hydro_daily",
+    "stream_sensor_pivot", "stream_latest_reading", "stream_observation_classification",
+    "catalog_conflicts", "water_temperature_exceedance", "patch_climate_records",
+    "map_inserts_to_target",
 ]
 
 
