@@ -118,7 +118,11 @@ def sync_feed_stations(spark: SparkSession, t: Tables, spec: FeedSpec,
                                     spec)
         changes.write.mode("overwrite").parquet(f"{folder}/changes")
         changes = spark.read.parquet(f"{folder}/changes")
-        path = store.commit(new_station_snapshot(stations, changes, spec), key)
+        if changes.where(F.col("action") != "unchanged").isEmpty():
+            # Nothing to create or update: readers keep the current snapshot.
+            path = store.current()[1]
+        else:
+            path = store.commit(new_station_snapshot(stations, changes, spec), key)
     else:
         changes = spark.read.parquet(f"{folder}/changes")
         path = store.committed_path(key)
