@@ -16,13 +16,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tributary") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, no UI."""
+def build_session(master: str | None = None, app_name: str = "tributary",
+                  **settings: str) -> SparkSession:
+    """A session configured the way the jobs expect: AQE on, UTC, no UI.
+
+    ``master`` is left to the launcher unless given; ``settings`` are further
+    Spark settings, with ``__`` for the dots in their names.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in settings.items():
+        builder = builder.config(key.replace("__", "."), str(value))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -51,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="tributary-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
