@@ -38,9 +38,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.distinct(), "components")
     tally = None
-    while True:
+    while not links.isEmpty():
         links = stored(_small_star(_large_star(links)), "components")
         now = links.agg(F.count("*"), F.sum(F.hash("low", "high").cast("long"))).first()
         if now == tally:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            break
         tally = now
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -99,6 +99,8 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
               .filter(alike >= (similarity - SIGNATURE_SLACK) * BANDS * ROWS_PER_BAND)
               .select("low", "high"))
     likely = stored(likely, "near_duplicate_pairs")
+    if likely.isEmpty():
+        return likely
     wanted = likely.select(F.explode(F.array("low", "high")).alias("node")).distinct()
     ids = wanted.select(F.when(F.col("node.first") != _NO_ID, F.col("node.first")).alias("doc_id"))
     texts = docs.join(ids.distinct().withColumnRenamed("doc_id", "wanted_id"),
@@ -115,9 +117,8 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
             .filter(100 * shared >= round(100 * similarity) * union).select("low", "high"))
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
     """The buckets whose members are not all in one component, with those components."""
-    found = components(links)
     labelled = (members.join(found, "node", "left")
                 .select("bucket", "node", F.coalesce("component", "node").alias("component")))
     mixed = (labelled.groupBy("bucket")
@@ -126,6 +127,15 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(mixed, "bucket", "left_semi")
 
 
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links between components (low, high)."""
+    more = components(links)
+    moved = more.select(F.col("node").alias("component"), F.col("component").alias("moved"))
+    renamed = found.join(moved, "component", "left").select(
+        "node", F.coalesce("moved", "component").alias("component"))
+    return stored(renamed.unionAll(more), "near_duplicate_components")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) into components of near duplicates.
 
@@ -156,22 +166,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     members = stored(buckets.join(shared, "bucket"), "near_duplicate_buckets")
 
     pairs = members.filter("low < node").select("low", F.col("node").alias("high")).distinct()
-    links = stored(_links(pairs, classes, docs, words, similarity), "near_duplicate_links")
+    found = components(_links(pairs, classes, docs, words, similarity))
     members = members.select("bucket", "node")
     for step in HUB_STEPS:
-        left = stored(_unsettled(members, links), "near_duplicate_buckets")
+        left = stored(_unsettled(members, found), "near_duplicate_buckets")
         if left.isEmpty():
             break
         hubs = (left.filter(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
                 .select("bucket", F.col("node").alias("hub"), F.col("component").alias("of")))
-        pairs = (left.join(hubs, "bucket").filter("component != of")
-                 .select(F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high"))
-                 .distinct())
-        links = stored(links.unionAll(_links(pairs, classes, docs, words, similarity)),
-                       "near_duplicate_links")
+        pairs = left.join(hubs, "bucket").filter("component != of")
+        pairs = pairs.select(F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high"))
+        links = _links(pairs.distinct(), classes, docs, words, similarity)
+        of = left.select("node", "component").distinct()
+        links = (links.join(of.toDF("low", "one"), "low").join(of.toDF("high", "other"), "high")
+                 .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")))
+        found = _merged(found, links)
         members = left.select("bucket", "node")
 
-    found = components(links).withColumnRenamed("node", "member")
+    found = found.withColumnRenamed("node", "member")
     labels = (classes.join(found, F.col("node") == F.col("member"))
               .select("set_a", "set_b", F.col("component.first").alias("reached")))
     own = classes.select("set_a", "set_b", "first_id")
