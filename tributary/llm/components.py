@@ -30,12 +30,12 @@ def _small_star(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
-    ``links`` has columns ``low`` and ``high`` of one orderable type, with
-    low < high.  Returns ``node`` and ``component`` for every node of a link,
+    ``links`` has columns ``low`` and ``high`` of one orderable type.  Returns ``node`` and ``component`` for every node of a link,
     except the smallest ones themselves.  No links give an empty table.  Each
     step touches a node's links only through aggregates and equi-joins, and is
     stored, so neither a very large component nor a lost executor matters.
     """
+    links = links.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
     links = stored(links.distinct(), "components")
     tally = None
     while not links.isEmpty():

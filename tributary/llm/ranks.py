@@ -14,16 +14,16 @@ def numbered_within(df: DataFrame, group: str, spread: Column, order: list[str],
     row; rows are numbered inside a piece in the order of ``order``, and each
     piece starts where the ones before it end.  So one group holding most rows
     does not land in one task.  Rows equal in ``spread`` and ``order`` may
-    swap numbers, so these should tell rows apart as far as that matters.
+    swap numbers, so these should tell rows apart as far as that matters.  ``group``
+    must not be null.
     """
     dealt = df.withColumn("_piece", F.pmod(F.xxhash64(spread), F.lit(pieces)).cast("int"))
     sizes = dealt.groupBy(group, "_piece").agg(F.count("*").alias("_rows"))
     before = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(F.col(group).alias("_group"), F.col("_piece").alias("_at"),
+    starts = sizes.select(group, "_piece",
                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy(group, "_piece").orderBy(*order))
-    ranked = dealt.withColumn("_inside", inside)
-    match = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_at"))
-    return (ranked.join(starts, match)
+    # The join is on the window's own partitioning, so the rows are dealt out once.
+    return (dealt.withColumn("_inside", inside).join(starts, [group, "_piece"])
             .withColumn(name, F.col("_start") + F.col("_inside") - 1)
-            .drop("_piece", "_inside", "_group", "_at", "_start"))
+            .drop("_piece", "_inside", "_start"))

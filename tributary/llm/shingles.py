@@ -107,7 +107,7 @@ def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each, so that memory stays bounded."""
     length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(length)
