@@ -30,6 +30,8 @@ ROWS_PER_BAND = 6
 #: the slack in these bits (over 4 standard deviations) are not compared in full.
 BITS = 320
 SLACK = 0.15
+#: Bits of the parity sketches, which tell near misses from links.
+PARITY_BITS = 4096
 #: Of a bucket's members, one in so many is a hub in each further step.
 HUB_STEPS = (64, 8, 1)
 
@@ -91,6 +93,39 @@ def _plausible(one: str, other: str, similarity: float) -> Column:
             & (differing <= int((1 - similarity + SLACK) / 2 * BITS)))
 
 
+def _parity_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """For each class one bit per place: whether an odd number of its shingles falls there.
+
+    Two sketches differ in about as many bits as the sets differ in shingles.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            odd = [np.bincount((f >> np.uint64(52)).astype(np.int64), minlength=PARITY_BITS) & 1
+                   for f in shingles(part.column("text"), words)]
+            flat = pa.array(np.packbits(np.array(odd, dtype=bool), axis=1).view(np.int64).ravel())
+            edges = pa.array(np.arange(len(odd) + 1) * (PARITY_BITS // 64), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("node"), pa.ListArray.from_arrays(edges, flat)], ["node", "parity"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, parity array<long>")
+
+
+def _close(one: str, other: str, similarity: float) -> Column:
+    """Whether two parity sketches differ in no more bits than the similarity allows.
+
+    The allowance is over 4 standard deviations above what sets at just that similarity give.
+    """
+    apart = ((F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
+             * ((1 - similarity) / (1 + similarity)))
+    expected = PARITY_BITS / 2 * (1 - F.exp(-2 * apart / PARITY_BITS))
+    spread = F.least(F.sqrt(F.lit(PARITY_BITS / 4)), apart * (2 / PARITY_BITS) ** 0.5)
+    differing = F.aggregate(
+        F.zip_with(f"{one}.parity", f"{other}.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+        F.lit(0), lambda total, more: total + more)
+    return differing <= expected + 4.5 * spread + 1
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs (low, high) whose full shingle sets are similar enough."""
 
@@ -149,10 +184,12 @@ def _class_components(classes: DataFrame, docs: DataFrame, words: int, similarit
         left = stored(_unsettled(members, found), "near_duplicate_buckets")
         if left.isEmpty():
             break
-        known = left.join(signatures, "node")
+        nodes = left.select("node").distinct()
+        parity = _parity_sketches(texts.join(nodes, "node", "left_semi"), words)
+        known = left.join(signatures, "node").join(stored(parity, "near_duplicate_parities"), "node")
         hubs = known.filter(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
         cross = ((F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
-                 & _plausible("a", "b", similarity))
+                 & _plausible("a", "b", similarity) & _close("a", "b", similarity))
         # On the last step every member is a hub, and each pair need come up only once.
         cross &= (F.col("a.node") < F.col("b.node")) if step == 1 else F.lit(True)
         pairs = known.alias("a").join(hubs.alias("b"), cross).select(
