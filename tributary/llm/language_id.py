@@ -82,11 +82,15 @@ class CrossParser:
         self.table = np.concatenate(tables)
 
     def _table(self, steps: list[dict[int, int]]) -> np.ndarray:
-        """Next state, already times the width; inverted where a phrase ends and the next begins."""
-        fresh = np.zeros(self.width, dtype=np.int32)
+        """Next state, already times the width; inverted where a phrase ends and the next begins.
+
+        A symbol that the sample lacks is a phrase of its own: it leads to a further state.
+        """
+        fresh = np.full(self.width, len(steps) * self.width, dtype=np.int32)
         for symbol, state in steps[0].items():
             fresh[symbol] = state * self.width
-        table = np.repeat(~fresh[None, :], len(steps), axis=0)
+        table = np.repeat(~fresh[None, :], len(steps) + 1, axis=0)
+        table[0] = fresh
         for row, known in zip(table, steps):
             for symbol, state in known.items():
                 row[symbol] = state * self.width

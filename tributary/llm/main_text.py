@@ -156,7 +156,7 @@ def _article(elements: list[Element]) -> set[Element]:
     marked = [e for e in path if e.tag in ("article", "main")]
     if marked:
         return {marked[-1]}
-    threshold = min(e.density for e in path if e.tag != "html")
+    threshold = min(e.density for e in path[:-1] or path)
     chosen = {top}
     # Along the path, what stands between dense neighbours belongs to the article too.
     for inner, at in zip(path, path[1:]):

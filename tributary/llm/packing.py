@@ -168,9 +168,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...).
 
     Lengths run from 1 to ``capacity``.  A sequence's pieces stand without gaps from
-    offset 0 and fill at most ``capacity``.  ``pieces`` is read twice, so it should be a
+    offset 0 and fill at most ``capacity``.  Earlier columns of these names are replaced.  ``pieces`` is read twice, so it should be a
     stored table.  An empty table stays empty.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = {n: c for n, c in pieces.groupBy("length").agg(F.count("*")).collect()}
     placed = sorted(best_fit(counts, capacity))
     table = np.array(placed, dtype=np.int64).reshape(-1, 5)
@@ -178,19 +179,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     top = max(counts.values(), default=0) + 1
     starts = table[:, 0] * top + table[:, 1]
     ranked = numbered_within(pieces, "length", F.struct("doc_id", "piece"), ["doc_id", "piece"],
-                             "rank")
+                             "_rank")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rank = batch.column("rank").to_numpy()
+            rank = batch.column("_rank").to_numpy()
             at = np.searchsorted(starts, batch.column("length").to_numpy() * top + rank, "right") - 1
-            batch = batch.drop_columns(["rank"])
+            batch = batch.drop_columns(["_rank"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(table[at, 3] + rank - table[at, 1]), pa.array(table[at, 4])],
                 [*batch.schema.names, "sequence_id", "offset"])
 
     schema = StructType([*pieces.schema, *StructType().add("sequence_id", "long").add("offset", "long")])
-    return ranked.select(*pieces.columns, "rank").mapInArrow(run, schema)
+    return ranked.select(*pieces.columns, "_rank").mapInArrow(run, schema)
 
 
 def read_tokenizer(folder: str | None = None) -> str:

@@ -36,7 +36,7 @@ CANDIDATES = {
                      r"(?: ?[\[(]? ?dot ?[\])]? ?[a-z]{2,12})++",
 }
 #: What a text must hold for a pattern to be tried at all.
-NEEDS = {"email": "@", "phone": r"\+[0-9]", "spelled_email": r"(?i)[\])a-z0-9 ]dot[\[( a-z]"}
+NEEDS = {"email": "@", "phone": r"\+[0-9]", "spelled_email": r"(?i)\bdot\b"}
 CONTEXT = 24
 CUES = {
     "secret": r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credential|bearer)",
@@ -199,10 +199,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span of personal data in ``text`` by its kind in angle brackets.
 
-    Overlapping spans become one, named after the first.  Other columns are kept.
+    Overlapping spans become one, named after the first.  Other columns are kept,
+    whatever their names.
     """
     columns = docs.columns
-    found = find_personal_data(docs)
+    own = {name: f"_own_{name}" for name in ("base", "spans") if name in columns}
+    found = find_personal_data(docs.withColumnsRenamed(own))
 
     def add(state: Column, span: Column) -> Column:
         gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
@@ -214,8 +216,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS ARRAY<STRING>)").alias("out"))
     masked = F.aggregate("spans", start, add, lambda s: F.concat(
         F.array_join(s["out"], ""), F.substring("text", s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-                            ).select(*columns)
+    found = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
+    return found.select(*(F.col(own.get(name, name)).alias(name) for name in columns))
 
 
 def _listed(spans: Column) -> Column:

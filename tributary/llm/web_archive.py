@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -144,13 +145,13 @@ class CaptureIndex:
     directory: DataFrame
 
 
-def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
+def build_index(captures: DataFrame, folder: str, block_captures: int = BLOCK_CAPTURES) -> CaptureIndex:
     """Write the captures, sorted by key, as compressed blocks in ``folder``, with a directory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (list(row) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         part, entries, at = _part_name("index"), [], 0
-        block = [line for line, _ in zip(lines, range(BLOCK_CAPTURES))]
+        block = list(islice(lines, block_captures))
         if not block:
             return
         with _open_folder(folder).open_output_stream(part, compression=None) as out:
@@ -159,7 +160,7 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
                 out.write(raw)
                 entries.append((block[0][0], block[-1][0], part, at, len(raw)))
                 at += len(raw)
-                block = [line for line, _ in zip(lines, range(BLOCK_CAPTURES))]
+                block = list(islice(lines, block_captures))
         yield pa.RecordBatch.from_pandas(pd.DataFrame(
             entries, columns=["first_key", "last_key", "part", "start", "size"]))
 
