@@ -30,10 +30,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows without doc_id cannot be told apart: all different ones stay if any does.
     """
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = stored(kept, "kept_documents")
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    ids = (near_duplicates(docs).groupBy(F.col("doc_id").alias("of"))
+           .agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated")))
+    ids = stored(ids.filter("repeated or not kept"), "duplicate_documents")
+    same = F.col("doc_id").eqNullSafe(F.col("of"))
+    single = docs.join(ids.select("of"), same, "left_anti")
+    repeated = ids.filter("kept").select("of")
+    if repeated.isEmpty():
+        return single
+    return single.unionAll(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
