@@ -39,10 +39,15 @@ REMEMBERED_WORDS = 1_000_000
 class WordEncoder:
     """Token ids of texts under a tokenizer that drops white space and ignores case.
 
-    No token of such a tokenizer reaches over white space, so each distinct word
-    is tokenized once and a text's ids are those of its words in a row.
+    No token of such a tokenizer reaches over white space, nor from a letter to the
+    punctuation beside it, so each distinct word is tokenized once and a text's ids are
+    those of its words in a row.  (Apostrophes, and the signs that special tokens are
+    written with, stay with their words.)
     """
 
+    LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+    MARK = np.isin(np.arange(256), [*b",.;:!?#%&$*()"])
+
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -64,7 +69,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and where each begins."""
         data, offsets = text_bytes(texts)
-        starts, ends = word_spans(data, offsets)
+        letter, mark = self.LETTER[data], self.MARK[data]
+        cuts = np.zeros(len(data), dtype=bool)
+        cuts[1:] = letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+        starts, ends = word_spans(data, offsets, cuts)
         distinct, first, which = np.unique(
             word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.row) + len(distinct) > REMEMBERED_WORDS:

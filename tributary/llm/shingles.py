@@ -51,8 +51,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and ends; no word reaches over the edge of a text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; no word reaches over the edge of a text.
+
+    ``cuts`` marks bytes (by place) before which a word ends as well.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = _IN_WORD[data]
@@ -61,6 +65,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     gap = np.ones(len(data) + 1, dtype=bool)
     gap[1:-1] = ~(word[1:] & word[:-1])
     gap |= edge
+    if cuts is not None:
+        gap[:-1] |= cuts
     return np.flatnonzero(word & gap[:-1]), np.flatnonzero(word & gap[1:]) + 1
 
 
