@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from tributary.sources import store as store_module
 from tributary.sources.store import SnapshotStore, in_months, months_between
 
 SCHEMA = "id bigint, datetime string, v double"
@@ -28,15 +27,18 @@ def test_months_are_replaced_and_others_kept(spark, scratch):
     assert {r["id"]: r["v"] for r in store.read().collect()} == got
 
 
-def test_long_chains_are_compacted_into_a_full_snapshot(spark, scratch, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_MONTH_VERSIONS", 2)
-    _rows(spark, [(1, "2024-01-01", 1.0), (2, "2024-02-01", 2.0)]).write.parquet(f"{scratch}/b")
+def test_commits_write_only_their_months(spark, scratch):
+    base = [(m, f"2024-{m:02d}-01", float(m)) for m in range(1, 13)]
+    _rows(spark, base).write.parquet(f"{scratch}/b")
     store = SnapshotStore(spark, f"{scratch}/s", f"{scratch}/b")
-    for i in range(4):
-        store.commit_months(_rows(spark, [(1, "2024-01-01", float(10 + i))]), ["2024-01"], f"k{i}")
-    _, full, overlays = store._chain(store._entries())
-    assert full != f"{scratch}/b" and len(overlays) <= 2
-    assert {r["id"]: r["v"] for r in store.read().collect()} == {1: 13.0, 2: 2.0}
+    store.commit_months(_rows(spark, [(m, d, v + 100) for m, d, v in base[:9]]),
+                        [d[:7] for _, d, _ in base[:10]], "long")
+    for i in range(10):
+        path = store.commit_months(_rows(spark, [(1, "2024-01-01", float(i))]), ["2024-01"], f"k{i}")
+        assert spark.read.parquet(path).count() == 1
+    assert store.current() == (11, f"{scratch}/b")
+    assert {r["id"]: r["v"] for r in store.read().collect()} == {
+        1: 9.0, **{m: m + 100.0 for m in range(2, 10)}, 11: 11.0, 12: 12.0}
 
 
 def test_months_between():

@@ -56,6 +56,33 @@ def test_commit_is_idempotent_per_key(spark, scratch, tiny_dir):
     assert p1 == p2 and store.read().count() == 5
 
 
+def test_a_sync_stopped_at_its_commit_reports_its_updates_when_run_again(spark, tiny_dir, scratch, monkeypatch):
+    from tributary.sources import store as store_module
+
+    real_commit = store_module.SnapshotStore.commit_months
+
+    def dies(self, rows, months, key):
+        raise RuntimeError("stopped before the commit")
+
+    def counts(result):
+        return sorted(map(tuple, result.summary.collect()))
+
+    monkeypatch.setattr(store_module.SnapshotStore, "commit_months", dies)
+    try:
+        observations.run_feed_sync(spark, tiny_dir, HYDRO, store_dir=f"{scratch}/a")
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(store_module.SnapshotStore, "commit_months", real_commit)
+    again = observations.run_feed_sync(spark, tiny_dir, HYDRO, store_dir=f"{scratch}/a")
+    once = observations.run_feed_sync(spark, tiny_dir, HYDRO, store_dir=f"{scratch}/b")
+    assert counts(again) == counts(once)
+    assert again.snapshot.exceptAll(once.snapshot).isEmpty()
+
+    third = observations.run_feed_sync(spark, tiny_dir, HYDRO, store_dir=f"{scratch}/a")
+    assert third.patches.isEmpty()
+    assert spark.read.parquet(f"{scratch}/a/water_records/_manifest/*").count() == 1
+
+
 def test_backfill_restarts_at_month_granularity(spark, tiny_dir, scratch, monkeypatch):
     from tributary.plans.gather import hydro_history
     from tributary.plans.prepare import prepared_hydro
@@ -64,28 +91,28 @@ def test_backfill_restarts_at_month_granularity(spark, tiny_dir, scratch, monkey
 
     t = Tables(spark, tiny_dir)
     history = hydro_history(t)
-    real_commit = store_module.SnapshotStore.commit
+    real_commit = store_module.SnapshotStore.commit_months
 
-    def dies(self, df, key):
+    def dies(self, rows, months, key):
         raise RuntimeError("stopped before the final commit")
 
-    monkeypatch.setattr(store_module.SnapshotStore, "commit", dies)
+    monkeypatch.setattr(store_module.SnapshotStore, "commit_months", dies)
     try:
         observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
     except RuntimeError:
         pass
     months = Ledger(spark, f"{scratch}/_months").frame().count()
     assert months == len(observations.month_windows(history))
-    monkeypatch.setattr(store_module.SnapshotStore, "commit", real_commit)
+    monkeypatch.setattr(store_module.SnapshotStore, "commit_months", real_commit)
     calls = []
     original = observations.classify
     monkeypatch.setattr(observations, "classify",
                         lambda *a, **k: calls.append(1) or original(*a, **k))
-    labelled, path = observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
+    labelled, snapshot = observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
     assert calls == []
     once = observations.sync_hydro_observations(spark, tiny_dir, store_dir=f"{scratch}/once")
     assert labelled.count() == once.count()
-    assert spark.read.parquet(path).count() == t.water_records.count()
+    assert snapshot.count() == t.water_records.count()
 
 
 def test_rerun_of_the_post_phase_finds_nothing_to_do(spark, tiny_dir, scratch):

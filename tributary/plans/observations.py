@@ -120,32 +120,27 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
     version, _ = store.current()
     key = run_key("observations", spec.name, window.start, window.end, run_date, version)
     records = store.read()
-    labelled_path = f"{store.root}/runs/{key}/classified"
-    committed = store.committed_path(key)
-    if committed is None:
-        classify(incoming, records, spec, window, f"{store.root}/runs/{key}/incoming").write.mode(
-            "overwrite").parquet(labelled_path)
-    classified = spark.read.parquet(labelled_path)
-
-    in_window = stored_in_window(records, window)
+    run_path = f"{store.root}/runs/{key}"
+    classify(incoming, records, spec, window, f"{run_path}/incoming").write.mode(
+        "overwrite").parquet(f"{run_path}/classified")
+    classified = spark.read.parquet(f"{run_path}/classified")
+    reconcile.summarize_actions(classified, spec.station_col).write.mode(
+        "overwrite").parquet(f"{run_path}/summary")
+    summary = spark.read.parquet(f"{run_path}/summary")
+
+    inserts = classified.where(F.col("action") == "insert")
+    stage_per_station(staged_rows(inserts, spec), stage_root, spec.station_col,
+                      str(as_date(run_date)))
     updates = classified.where(F.col("action") == "update")
-    patches = reconcile.patch_records(updates, in_window, spec)
-    if committed is None:
-        inserts = classified.where(F.col("action") == "insert")
-        stage_per_station(staged_rows(inserts, spec), stage_root, spec.station_col,
-                          str(as_date(run_date)))
-        # Only the months of the padded window can hold patched records, so
-        # only they are rewritten; readers keep every other month as it was.
+    patches = reconcile.patch_records(updates, stored_in_window(records, window), spec)
+    path = store.current()[1]
+    # The commit comes last: a run that stops before it changed nothing and is done
+    # again in full.  Only the months of the padded window can hold patched records,
+    # so only they are rewritten; without updates there is nothing to commit.
+    if not updates.isEmpty():
         months = months_between(window.padded_start, window.padded_end)
         month_rows = reconcile.replace_records(records.where(in_months(months)), patches)
         path = store.commit_months(month_rows, months, key)
-    else:
-        path = committed
-    summary_path = f"{store.root}/runs/{key}/summary"
-    if committed is None:
-        reconcile.summarize_actions(classified, spec.station_col).write.mode(
-            "overwrite").parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
     return SyncResult(classified, path, stage_root, summary, patches, str(as_date(run_date)),
                       store.read())
 
@@ -359,10 +354,13 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
         labelled_paths = list(pool.map(run_month, month_windows(history)))
     classified = spark.read.parquet(*[f"{p}/classified" for p in labelled_paths])
     patches = spark.read.parquet(*[f"{p}/patches" for p in labelled_paths])
-    snapshot = reconcile.replace_records(records, patches, in_padded_window(history))
-    path = store.commit(snapshot, run_key("backfill", spec.name, history.start, history.end,
-                                          version))
-    return classified, path
+    if not patches.isEmpty():
+        months = months_between(history.padded_start, history.padded_end)
+        month_rows = reconcile.replace_records(records.where(in_months(months)), patches,
+                                               in_padded_window(history))
+        store.commit_months(month_rows, months, run_key("backfill", spec.name, history.start,
+                                                        history.end, version))
+    return classified, store.read()
 
 
 def backfill_hydro_observations(spark: SparkSession, data_dir: str, start=None, end=None,

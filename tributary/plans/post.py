@@ -27,7 +27,7 @@ from tributary.plans.prepare import prepared_climate, prepared_hydro, prepared_s
 from tributary.plans.stations import sync_feed_stations
 from tributary.session import work_dir
 from tributary.sources.files import CSV_OPTIONS
-from tributary.sources.store import SnapshotStore, in_months, record_month, run_key
+from tributary.sources.store import SnapshotStore, in_months, months_between, record_month, run_key
 from tributary.sources.tables import Tables, as_date
 
 # Feeds in the order the post phase syncs them; each sees the snapshots the
@@ -208,9 +208,14 @@ def load_staged_inserts(spark: SparkSession, stage_dir: str, store: SnapshotStor
     status = spark.read.parquet(status_dir)
     good = typed.join(status.where(F.col("status") == "loaded").select("file_name"),
                       "file_name", "left_semi")
+    first, last = good.agg(F.min(spec.date_col), F.max(spec.date_col)).first()
+    if first is None:
+        return status
     records = store.read()
-    stored_keys = records.select(F.col("station.station_id").alias(spec.station_col),
-                                 record_day("datetime").alias(spec.date_col))
+    # Only the staged months can hold the same days; the range reaches the scan.
+    stored_keys = records.where(in_months(months_between(first, last))).select(
+        F.col("station.station_id").alias(spec.station_col),
+        record_day("datetime").alias(spec.date_col)).distinct()
     fresh = good.join(stored_keys, [spec.station_col, spec.date_col], "left_anti")
     fresh = fresh.dropDuplicates([spec.station_col, spec.date_col])
     version, _ = store.current()

@@ -12,12 +12,10 @@ version, never a half-written one:
 
 A version is either a full snapshot or a set of replaced months.  A sync only
 changes records of the days in its window, so it writes the complete new
-content of those months only, partitioned by month, and the manifest entry
-names the months it replaces.  A reader takes each month from the newest
-version that replaced it and every other month from the last full snapshot;
-the months' folders are read with partition pruning.  After a number of
-month-level versions the next commit writes a full snapshot, which bounds
-the chain a reader has to follow.
+content of those months only, one folder per month, and the manifest entry
+names the months it replaces and those that still hold records.  A reader takes
+each month from the newest version that replaced it, all in one scan, and every
+other month from the last full snapshot.
 
 The first version is the table the store was started from, which is never
 written to.
@@ -40,15 +38,9 @@ MANIFEST_SCHEMA = StructType([
     StructField("run_key", StringType(), False),
     StructField("path", StringType(), False),
     StructField("months", ArrayType(StringType()), True),
+    StructField("filled", ArrayType(StringType()), True),
 ])
 
-# Month-level versions a reader follows at most before a full snapshot is written.
-MAX_MONTH_VERSIONS = 8
-
-# A commit replacing more months than this writes a full snapshot instead: a
-# nightly sync touches two or three months, a backfill touches them all.
-MAX_MONTHS_PER_VERSION = 6
-
 # Partition column of month-level versions.
 MONTH_COL = "_month"
 
@@ -113,8 +105,8 @@ class Ledger:
         return None if row is None else row["path"]
 
     def mark(self, key: str, path: str, version: int = 0,
-             months: list[str] | None = None) -> None:
-        entry = self.spark.createDataFrame([(version, key, path, months)], MANIFEST_SCHEMA)
+             months: list[str] | None = None, filled: list[str] | None = None) -> None:
+        entry = self.spark.createDataFrame([(version, key, path, months, filled)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{version:08d}-{key}")
 
 
@@ -160,19 +152,12 @@ class SnapshotStore:
         base = self.spark.read.parquet(full)
         if not overlays:
             return base
-        newest: dict[str, str] = {}
-        for row in overlays:
-            for month in row["months"]:
-                newest[month] = row["path"]
+        newest = {month: (row["path"], month in row["filled"])
+                  for row in overlays for month in row["months"]}
         out = base.where(~F.coalesce(self.month_of().isin(*newest), F.lit(False)))
-        by_path: dict[str, list[str]] = {}
-        for month, path in newest.items():
-            by_path.setdefault(path, []).append(month)
-        schema = StructType(base.schema.fields + [StructField(MONTH_COL, StringType())])
-        for path, months in sorted(by_path.items()):
-            part = (self.spark.read.schema(schema).option("basePath", path).parquet(path)
-                    .where(F.col(MONTH_COL).isin(*months)).drop(MONTH_COL))
-            out = out.unionByName(part)
+        folders = [f"{path}/{MONTH_COL}={month}" for month, (path, filled) in newest.items() if filled]
+        if folders:
+            out = out.unionByName(self.spark.read.schema(base.schema).parquet(*folders))
         return out
 
     def committed_path(self, key: str) -> str | None:
@@ -185,6 +170,13 @@ class SnapshotStore:
         if path == full or any(r["path"] == path for r in overlays):
             raise ValueError("refusing to overwrite a version being read")
 
+    def _switch(self, key: str, path: str, version: int, months: list[str] | None = None,
+                filled: list[str] | None = None) -> None:
+        """Name a written version in the manifest, unless another writer took its number."""
+        if any(r["version"] >= version for r in self._entries()):
+            raise RuntimeError(f"version {version} was committed by another writer; run the job again")
+        Ledger(self.spark, self.manifest_path).mark(key, path, version, months, filled)
+
     def commit(self, df: DataFrame, key: str) -> str:
         """Write ``df`` as a new full snapshot and switch readers to it.
 
@@ -198,29 +190,24 @@ class SnapshotStore:
         path = self.snapshot_path(key)
         self._check_free(path, full, overlays)
         df.write.mode("overwrite").parquet(path)
-        Ledger(self.spark, self.manifest_path).mark(key, path, version + 1)
+        self._switch(key, path, version + 1)
         return path
 
     def commit_months(self, rows: DataFrame, months: list[str], key: str) -> str:
         """Replace whole months: ``rows`` must hold every record of ``months``.
 
-        Only those months are written (partitioned by month) before readers
-        are switched to them.  After ``MAX_MONTH_VERSIONS`` month-level
-        versions, or when more than ``MAX_MONTHS_PER_VERSION`` months change,
-        the whole table is written instead.  Idempotent per ``key``.
+        Only those months are written, however many they are, before readers are
+        switched to them.  Idempotent per ``key``.
         """
         entries = self._entries()
         done = next((r["path"] for r in entries if r["run_key"] == key), None)
         if done is not None:
             return done
         version, full, overlays = self._chain(entries)
-        if len(overlays) >= MAX_MONTH_VERSIONS or len(months) > MAX_MONTHS_PER_VERSION:
-            current = self.read()
-            kept = current.where(~F.coalesce(self.month_of().isin(*months), F.lit(False)))
-            return self.commit(kept.unionByName(rows.select(*current.columns)), key)
         path = self.snapshot_path(key)
         self._check_free(path, full, overlays)
-        (rows.withColumn(MONTH_COL, self.month_of()).write.mode("overwrite")
-         .partitionBy(MONTH_COL).parquet(path))
-        Ledger(self.spark, self.manifest_path).mark(key, path, version + 1, sorted(months))
+        rows = rows.withColumn(MONTH_COL, self.month_of())
+        rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).select(MONTH_COL).distinct()
+        self._switch(key, path, version + 1, sorted(months), sorted(r[0] for r in written.collect()))
         return path
