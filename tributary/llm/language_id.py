@@ -8,13 +8,10 @@ into its sample, wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tributary.llm.shingles import slices
 from tributary.sources.tables import scan_table
@@ -25,6 +22,8 @@ SAMPLE_DOCUMENTS = 64
 SAMPLE_SYMBOLS = 400
 #: Long texts are parsed in stretches of this many symbols, side by side.
 STRETCH = 1024
+#: Text that is parsed at once, in bytes.
+SLICE_BYTES = 1 << 20
 
 _PLANE = 1 << 16
 
@@ -189,16 +188,20 @@ def identify_languages(docs: DataFrame, model: CrossParser | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            found, share = sent.value.predict(texts)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(found, pa.string()), pa.array(share)],
-                [*part.schema.names, "lang_pred", "score"])
-
-    schema = StructType([*docs.schema, *StructType().add("lang_pred", "string").add("score", "double")])
-    return docs.mapInArrow(run, schema)
+    # Only the answers come back from Python; the texts stay where they are.
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found, shares = [], []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
+            names, share = sent.value.predict([t or "" for t in part.column("text").to_pylist()])
+            found += names
+            shares.append(share)
+        share = np.concatenate(shares) if shares else np.zeros(0)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(share)],
+                                          ["lang_pred", "score"])
+
+    answer = docs.withColumn("_answer", predict("text"))
+    return answer.select(*docs.columns, "_answer.lang_pred", "_answer.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
