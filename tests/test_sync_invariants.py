@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tributary.feeds import HYDRO
-from tributary.plans import observations, stations
+from tributary.plans import observations, post, stations
 from tributary.plans.gather import hydro_history
 from tributary.plans.prepare import prepared_hydro
 from tributary.sources.store import SnapshotStore
@@ -149,3 +149,19 @@ def test_labels_do_not_depend_on_partitions_or_time_zone(spark, odd_dir, scratch
         spark.conf.set("spark.sql.session.timeZone", old_zone)
     a, b = diff(base, other)
     assert not a and not b
+
+
+def test_loaded_records_carry_the_station_names_of_their_feed(spark, odd_dir, scratch):
+    t = Tables(spark, odd_dir)
+    post.post_all_feeds(spark, odd_dir, store_dir=scratch).collect()
+    loaded = SnapshotStore(spark, f"{scratch}/climate_records", t.path("climate_records")).read().join(
+        t.climate_records.select("id"), "id", "left_anti")
+    got = {(r.station.station_id, str(r.datetime)[:10]): r.station.location_name for r in loaded.collect()}
+    names = t.climate_daily.selectExpr("cast(cast(ec_station_id as bigint) as string)",
+                                       "cast(cast(datetime as date) as string)", "station_name").collect()
+    known = {}
+    for station, day, name in names:
+        if name is not None:
+            known[station, day] = min(name, known.get((station, day), name))
+    assert got and any(got.values())
+    assert got == {key: known.get(key) for key in got}

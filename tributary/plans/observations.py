@@ -94,12 +94,26 @@ def classify(incoming: DataFrame, records: DataFrame, spec: FeedSpec,
     return reconcile.classify_observations(one, stored, spec)
 
 
+def with_station_names(inserts: DataFrame, incoming: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Insert rows with the station name their feed gives for that station and day.
+
+    Where copies of a day differ in it, the first name in code-point order is taken.
+    Feeds without names are returned as they are.
+    """
+    if not spec.name_col:
+        return inserts
+    keys = [spec.station_col, spec.date_col]
+    names = incoming.groupBy(*keys).agg(F.min(spec.name_col).alias(spec.name_col))
+    return inserts.drop(spec.name_col).join(names, keys, "left")
+
+
 def staged_rows(inserts: DataFrame, spec: FeedSpec) -> DataFrame:
     """Insert rows as staged: feed columns plus the constant fields of the upload."""
+    names = [spec.name_col] if spec.name_col else []
     extra = [F.lit(spec.owner).cast("bigint").alias("owner"), F.lit("").alias("comments")]
     if spec.published_constant is not None:
         extra.append(F.lit(spec.published_constant).alias("published"))
-    return inserts.select(spec.station_col, spec.date_col, *spec.compared_feed, *extra)
+    return inserts.select(spec.station_col, spec.date_col, *names, *spec.compared_feed, *extra)
 
 
 @dataclass
@@ -128,7 +142,7 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
         "overwrite").parquet(f"{run_path}/summary")
     summary = spark.read.parquet(f"{run_path}/summary")
 
-    inserts = classified.where(F.col("action") == "insert")
+    inserts = with_station_names(classified.where(F.col("action") == "insert"), incoming, spec)
     stage_per_station(staged_rows(inserts, spec), stage_root, spec.station_col,
                       str(as_date(run_date)))
     updates = classified.where(F.col("action") == "update")
@@ -338,13 +352,15 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
         folder = f"{root}/runs/{key}"
         if key in finished:
             return folder
-        labelled = classify(prepare(t, window), records, spec, window, f"{folder}/incoming")
+        incoming = prepare(t, window)
+        labelled = classify(incoming, records, spec, window, f"{folder}/incoming")
         labelled.write.mode("overwrite").parquet(f"{folder}/classified")
         classified = spark.read.parquet(f"{folder}/classified")
         patches = reconcile.patch_records(classified.where(F.col("action") == "update"),
                                           stored_in_window(records, window), spec)
         patches.write.mode("overwrite").parquet(f"{folder}/patches")
-        stage_per_station(staged_rows(classified.where(F.col("action") == "insert"), spec),
+        inserts = with_station_names(classified.where(F.col("action") == "insert"), incoming, spec)
+        stage_per_station(staged_rows(inserts, spec),
                           f"{root}/staged/{spec.name}", spec.station_col, str(window.end))
         ledger.mark(key, folder)
         return folder

@@ -37,7 +37,7 @@ PREPARED = {"sensor": prepared_sensor, "climate": prepared_climate, "hydro": pre
 
 
 def staged_schema(spec: FeedSpec) -> StructType:
-    """Declared types of a feed's staged insert files (keys and compared columns)."""
+    """Declared types of a feed's staged insert files (keys, station name, compared columns)."""
     from pyspark.sql.types import (
         BooleanType,
         DateType,
@@ -47,8 +47,9 @@ def staged_schema(spec: FeedSpec) -> StructType:
     )
 
     kinds = {"double": DoubleType(), "text": StringType(), "boolean": BooleanType()}
+    names = [StructField(spec.name_col, StringType())] if spec.name_col else []
     return StructType([StructField(spec.station_col, StringType()),
-                       StructField(spec.date_col, DateType())]
+                       StructField(spec.date_col, DateType())] + names
                       + [StructField(c.feed, kinds[c.kind]) for c in spec.compared])
 
 
@@ -152,13 +153,14 @@ def staged_as_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Staged feed rows in the store records' shape (ids not yet assigned).
 
     Measures and flags take their store names; measures the feed does not
-    carry are null; the station's name is left for the store to fill.
+    carry are null, and so is the station's name where the feed has none.
     """
     targets = {c.feed: c.target for c in spec.compared}
     kinds = {c.target: c.kind for c in spec.compared}
     values = {targets[k]: F.col(k) for k in targets if targets[k] != "published"}
     published = (F.lit(spec.published_constant) if spec.published_constant is not None
                  else F.col(next(c.feed for c in spec.compared if c.target == "published")))
+    location_name = F.col(spec.name_col) if spec.name_col else F.lit(None)
     cols = []
     for name in record_columns(spec):
         if name == "id":
@@ -167,7 +169,7 @@ def staged_as_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
             cols.append(F.date_format(spec.date_col, "yyyy-MM-dd").alias(name))
         elif name == "station":
             cols.append(F.struct(F.col(spec.station_col).alias("station_id"),
-                                 F.lit(None).cast("string").alias("location_name")).alias(name))
+                                 location_name.cast("string").alias("location_name")).alias(name))
         elif name == "owner":
             cols.append(F.lit(spec.owner).cast("bigint").alias(name))
         elif name == "comments":
