@@ -62,3 +62,33 @@ def test_clustering_separates_two_regimes(spark, scratch):
     rain = set(out[out.STATION_NUMBER.isin(["S4", "S5", "S6", "S7"])].cluster)
     assert len(melt) == 1 and len(rain) == 1 and melt != rain
     assert set(out[out.STATION_NUMBER == "S0"].peak_month) == {5}
+
+
+def test_every_missing_day_is_filled(spark, scratch):
+    # Made-up stations: C has no coordinates, D is nearest to A but has no flow at all.
+    days = pd.date_range("2024-01-01", "2024-06-30", freq="D")
+    gap = {d: None if d.month == 3 or d.day == 9 else 5.0 + d.month for d in days}
+    _write_tables(spark, scratch, {"A": gap, "B": dict.fromkeys(days, 3.0), "C": gap},
+                  {"A": (50.0, -120.0), "B": (51.0, -120.0), "D": (50.01, -120.0)})
+    out = models.flow_imputation_model(spark, scratch).toPandas()
+    missing = {d.date() for d, v in gap.items() if v is None and d < days[-1]}
+    for station, methods in (("A", {"neighbour"}), ("C", {"month", "record"})):
+        rows = out[out.STATION_NUMBER == station]
+        assert set(rows.Date) == missing and len(rows) == len(missing)
+        assert set(rows.method) == methods and rows.predicted_flow.gt(0).all()
+    assert set(out[out.STATION_NUMBER == "A"].neighbour) == {"B"}
+    may = out[(out.STATION_NUMBER == "C") & (out.Date == pd.Timestamp("2024-05-09").date())]
+    assert may.predicted_flow.iloc[0] == 10.0
+
+
+def test_dry_months_and_short_records_keep_their_stations(spark, scratch):
+    # Made-up stations: one dry in summer, one always dry, one with a single reading.
+    days = pd.date_range("2023-01-01", "2023-12-31", freq="D")
+    _write_tables(spark, scratch, {
+        "SUMMER": {d: 0.0 if d.month in (7, 8) else 6.0 for d in days},
+        "DRY": dict.fromkeys(days, 0.0), "NEW": {days[0]: 2.0}}, {"NEW": (50.0, -120.0)})
+    out = models.station_regime_clustering(spark, scratch).toPandas().set_index("STATION_NUMBER")
+    assert set(out.index) == {"SUMMER", "DRY", "NEW"}
+    assert list(out.loc["SUMMER", "regime"])[6:8] == [0.0, 0.0]
+    assert list(out.loc["DRY", "regime"]) == [1.0] * 12
+    assert dict(out.months_observed) == {"SUMMER": 12, "DRY": 12, "NEW": 1}
