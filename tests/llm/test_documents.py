@@ -183,6 +183,22 @@ def test_likeness_follows_what_texts_share():
     assert like[0] == 1 and like[1] > 0.9 and like[2] > 0.85 and 0.4 < like[3] < 0.6 and like[4] < 0.05
 
 
+def test_likeness_of_near_copies_does_not_fall_with_length():
+    rng = random.Random(5)
+    # Made-up words, the short ones as common as in prose.
+    words = ["".join(rng.choice("abcdefghijklmnoprstu") for _ in range(2 + k // 250)) for k in range(2000)]
+
+    def write(count):
+        return [words[int(2000 * rng.random() ** 3)] for _ in range(count)]
+
+    for count in (100, 1000, 5000, 25000):
+        text = write(count)
+        edited = [w if k % 50 != 25 else "changed" + str(k) for k, w in enumerate(text)]
+        own, near, other = (fingerprints.fingerprint(" ".join(t)) for t in (text, edited, write(count)))
+        assert fingerprints.likeness(own, near) > 0.7
+        assert fingerprints.likeness(own, other) < 0.05
+
+
 def test_packing_places_every_token(spark, odd_docs, no_docs):
     tokenizer = packing.read_tokenizer()
     plain = Tokenizer.from_str(tokenizer)

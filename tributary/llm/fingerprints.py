@@ -2,8 +2,9 @@
 
 The prefix hashes of a text answer whether any two spans are equal in constant
 time.  A fingerprint keeps them at cuts that the content itself chooses, so that equal
-passages are cut alike wherever they stand.  Two fingerprints are compared by the
-longest common extensions of equal spans, found by binary search.
+passages are cut alike wherever they stand.  Cuts are equally dense in texts of any
+length, so a changed word costs the same few characters in all of them.  Two fingerprints
+are compared by the longest common extensions of equal spans, found by binary search.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_664_525_017)
 #: Code points that decide whether a cut follows them.
 WINDOW = 12
-#: One place in so many is a cut, twice as many for each further level.
+#: One place in so many is a cut.
 SPACING = 8
-CUTS = 64
+#: Chunks between cuts that must be equal in a row: single ones are often mere common words.
+ROW = 4
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 _EDITED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
            "edited_fingerprint string, near_edited double, near_next double")
@@ -66,38 +69,43 @@ def spans(prefixes: np.ndarray, starts: np.ndarray, hashes_end: np.ndarray, base
     return _reduce(_reduce(hashes_end - prefixes + PRIME) * inverse[starts])
 
 
+def _steps(at: np.ndarray) -> np.ndarray:
+    """Distances between rising places as bytes: as many 255 as fit, then the rest."""
+    full, rest = np.divmod(np.diff(at, prepend=0), 255)
+    ends = np.cumsum(full + 1)
+    out = np.full(int(ends[-1]) if len(ends) else 0, 255, dtype=np.uint8)
+    out[ends - 1] = rest
+    return out
+
+
 def fingerprint(text: str) -> str:
-    """The text's length, its hashes, and up to about ``CUTS`` cuts with their prefix hashes."""
+    """The text's length, its hashes, and its cuts with their prefix hashes."""
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
     n = len(points)
     prefix = prefix_hashes(points, BASES[0])
     whole = [int(prefix[-1]), int(prefix_hashes(points, BASES[1])[-1])]
     places = np.arange(max(0, n - WINDOW), dtype=np.int64)
     drawn = spans(prefix[:len(places)], places, prefix[WINDOW:WINDOW + len(places)], BASES[0])
-    drawn = _reduce(drawn * BASES[1])
-    level = max(0, (n // (SPACING * CUTS)).bit_length())
-    cuts = places[drawn % (SPACING << level) == 0]
-    levels = np.zeros(len(cuts), dtype=np.uint8)
-    for more in range(1, 24):
-        levels += drawn[cuts] % (SPACING << more) == 0
-    at = (cuts + WINDOW).astype("<u4")
-    kept = at.tobytes() + prefix[at].astype("<u4").tobytes() + levels.tobytes()
-    return f"{n}:{level}:{whole[0]:08x}{whole[1]:08x}:{base64.b64encode(kept).decode()}"
+    at = places[_reduce(drawn * BASES[1]) % SPACING == 0] + WINDOW
+    kept = prefix[at].astype("<u4").tobytes() + _steps(at).tobytes()
+    return f"{n}:{len(at)}:{whole[0]:08x}{whole[1]:08x}:{base64.b64encode(kept).decode()}"
 
 
 class _Cuts:
-    """The cuts of a fingerprint from some level on, with the ends of the text."""
-
-    def __init__(self, parts: list[str], level: int):
-        n = int(parts[0])
-        raw = base64.b64decode(parts[3])
-        count = len(raw) // 9
-        numbers = np.frombuffer(raw, dtype="<u4", count=2 * count).astype(np.int64)
-        keep = np.frombuffer(raw, dtype=np.uint8, offset=8 * count) >= level
-        self.at = np.concatenate([[0], numbers[:count][keep], [n]])
-        self.prefix = np.concatenate([[0], numbers[count:][keep], [int(parts[2][:8], 16)]])
+    """The cuts of a fingerprint, with the ends of the text, and the chunks between them."""
+
+    def __init__(self, kept: str):
+        n, count, whole, coded = kept.split(":")
+        raw = base64.b64decode(coded)
+        steps = np.frombuffer(raw, dtype=np.uint8, offset=4 * int(count))
+        at = np.cumsum(steps, dtype=np.int64)[steps < 255]
+        self.at = np.concatenate([[0], at, [int(n)]])
+        self.prefix = np.concatenate([[0], np.frombuffer(raw, "<u4", int(count)), [int(whole[:8], 16)]]).astype(np.int64)
         chunks = spans(self.prefix[:-1], self.at[:-1], self.prefix[1:], BASES[0])
-        self.chunks = list(zip(chunks.tolist(), np.diff(self.at).tolist()))
+        chunks = np.append(chunks + (np.diff(self.at) << 31), [0] * (ROW - 1)).astype(np.uint64)
+        self.count = len(self.at) - 1
+        #: For each chunk, one number for it and those after it in a row.
+        self.rows = sum(chunks[k:k + self.count] * _MIX[k] for k in range(ROW)).tolist()
 
     def span(self, i: int, k: int) -> tuple[int, int]:
         """Length and hash of the k chunks from the i-th on."""
@@ -109,7 +117,7 @@ class _Cuts:
 
 def _extension(a: _Cuts, i: int, b: _Cuts, j: int) -> int:
     """How many chunks from i of ``a`` and j of ``b`` on are equal."""
-    low, high = 1, min(len(a.chunks) - i, len(b.chunks) - j)
+    low, high = 1, min(a.count - i, b.count - j)
     while low < high:
         middle = (low + high + 1) // 2
         if a.span(i, middle) == b.span(j, middle):
@@ -126,25 +134,23 @@ def likeness(one: str, other: str) -> float:
     """
     if one == other:
         return 1.0
-    parts = one.split(":"), other.split(":")
-    level = max(int(p[1]) for p in parts)
-    a, b = (_Cuts(p, level) for p in parts)
-    where: dict[tuple[int, int], list[int]] = {}
-    for j in reversed(range(len(b.chunks))):
-        where.setdefault(b.chunks[j], []).append(j)
-    free = [True] * len(b.chunks)
+    a, b = _Cuts(one), _Cuts(other)
+    where: dict[int, list[int]] = {}
+    for j in reversed(range(b.count)):
+        where.setdefault(b.rows[j], []).append(j)
+    free = np.ones(b.count, dtype=bool)
     shared = i = 0
-    while i < len(a.chunks):
-        found = where.get(a.chunks[i], [])
+    while i < a.count:
+        found = where.get(a.rows[i])
         while found and not free[found[-1]]:
             found.pop()
         if not found:
             i += 1
             continue
         j = found[-1]
-        run = _extension(a, i, b, j)
-        taken = next((k for k in range(run) if not free[j + k]), run)
-        free[j:j + taken] = [False] * taken
+        run = free[j:j + _extension(a, i, b, j)]
+        taken = len(run) if run.all() else int(run.argmin())
+        run[:taken] = False
         shared += int(a.at[i + taken] - a.at[i])
         i += taken
     return 2 * shared / max(1, int(a.at[-1] + b.at[-1]))
