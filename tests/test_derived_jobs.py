@@ -109,6 +109,16 @@ def test_change_point_finds_a_planted_step(spark, scratch):
     assert not any(r["shift_detected"] for k, r in rows.items() if k != "X1")
 
 
+def test_change_points_list_every_station(spark, small_dir):
+    daily = pd.read_parquet(f"{small_dir}/climate_daily.parquet", columns=["ec_station_id", "datetime", "mean_temp"])
+    days = daily.dropna(subset="mean_temp").groupby("ec_station_id")["datetime"].nunique()
+    got = climate.climate_change_points(spark, small_dir).collect()
+    assert sorted(r["ec_station_id"] for r in got) == sorted(daily["ec_station_id"].unique())
+    short = [r for r in got if r["change_date"] is None]
+    assert short and all(r["days"] < 2 * climate.MIN_SEGMENT_DAYS and r["shift_detected"] is None for r in short)
+    assert all(r["days"] == days.get(r["ec_station_id"], 0) for r in got)
+
+
 def test_late_arrivals_match_a_scan_in_file_order(spark, tiny_dir):
     got = quality.late_arrivals(spark, tiny_dir).where("source = 'hydro_flow'").toPandas()
     flow = pd.read_parquet(f"{tiny_dir}/hydro_flow.parquet")

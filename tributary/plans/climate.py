@@ -155,9 +155,12 @@ def climate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps it below the reporting threshold.  The regional mean is one
     aggregate per day; everything else is window aggregates over a
     station's daily series.
+
+    Every station is returned, with ``days``, the number of days compared.
+    One with too few days to judge has nulls in all other columns.
     """
-    temp = per_station_day(_daily(spark, data_dir), "mean_temp", "t").where(
-        F.col("t").isNotNull())
+    daily = _daily(spark, data_dir)
+    temp = per_station_day(daily, "mean_temp", "t").where(F.col("t").isNotNull())
     regional = temp.groupBy(DAY).agg(F.sum("t").alias("_sum"), F.count("t").alias("_n"))
     diffs = temp.join(regional, DAY).where(F.col("_n") > 1).select(
         STATION, DAY, (F.col("t") - (F.col("_sum") - F.col("t")) / (F.col("_n") - 1)).alias("a"))
@@ -173,12 +176,13 @@ def climate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("a").over(whole).alias("s_n"),
         F.sum(F.col("a") * F.col("a")).over(whole).alias("q_n"),
         F.lead(DAY).over(ordered).alias("next_day"))
-    eligible = cum.where((F.col("k") >= MIN_SEGMENT_DAYS)
-                         & (F.col("n") - F.col("k") >= MIN_SEGMENT_DAYS))
+    eligible = ((F.col("k") >= MIN_SEGMENT_DAYS)
+                & (F.col("n") - F.col("k") >= MIN_SEGMENT_DAYS))
     stat = F.abs(F.col("s_k") - F.col("k") * F.col("s_n") / F.col("n"))
-    best = eligible.groupBy(STATION).agg(F.max(F.struct(
+    best = cum.groupBy(STATION).agg(F.count(F.lit(1)).alias("days"), F.max(F.when(eligible, F.struct(
         stat.alias("cusum"), F.col("next_day").alias("change_date"), "k", "n", "s_k", "s_n",
-        "q_k", "q_n")).alias("b"))
+        "q_k", "q_n"))).alias("b"))
+    best = daily.select(STATION).where(F.col(STATION).isNotNull()).distinct().join(best, STATION, "left")
     k, n = F.col("b.k"), F.col("b.n")
     before = F.col("b.s_k") / k
     after = (F.col("b.s_n") - F.col("b.s_k")) / (n - k)
@@ -192,4 +196,4 @@ def climate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
         (after - before).alias("shift"), k.alias("days_before"),
         (n - k).alias("days_after"), t_stat.alias("t_stat"),
         ((F.abs(after - before) >= MIN_SHIFT_C) & (F.abs(t_stat) >= MIN_T_STAT))
-        .alias("shift_detected"))
+        .alias("shift_detected"), F.coalesce("days", F.lit(0)).alias("days"))
