@@ -49,6 +49,28 @@ def test_article_without_its_surroundings():
                                .replace("a link</a> in it.</div>", "a link</a> in it.</article>")) == want
 
 
+#: Made-up prose.
+PROSE = ["The river rose by two metres in a single night, and the old gauge by the bridge was lost to the flood.",
+         "Nobody had measured so much water there before, although the records go back more than ninety years.",
+         "A new gauge now stands on higher ground, where it sends a reading to the office every fifteen minutes."]
+
+
+def paragraphs(*texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+def test_all_articles_of_a_page_without_its_teasers():
+    teasers = "".join(f'<div><h3><a href="/{i}">Another story, number {i}</a></h3>More</div>' for i in range(6))
+    first, second = (f"<article>{paragraphs(*PROSE[:n])}</article>" for n in (3, 2))
+    both = "\n\n".join(PROSE + PROSE[:2])
+    for page in (f"{first}{second}", f"{second}{first}", f"<main>{first}{second}<div>{teasers}</div></main>",
+                 f"<main>{first}<div>{teasers}</div>{second}</main>"):
+        got = main_text.main_text(f"<body>{page}</body>")
+        assert sorted(got.split("\n\n")) == sorted(both.split("\n\n"))
+    alone = main_text.main_text(f"<body><main><h1>Flood</h1>{first}<div>{teasers}</div></main></body>")
+    assert alone == "\n\n".join(["Flood", *PROSE])
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain text", "<p>", "<div>" * 3000 + "deep", "<article><p>a</article>", "<b>&lt;x"]
     rows = spark.createDataFrame([(i, h, "own", 7) for i, h in enumerate(pages)],

@@ -3,7 +3,7 @@
 Elements that mark themselves as menus, adverts, comments and the like are taken out
 of the page's tree.  Every remaining element has a density: its characters per tag,
 weighted down by links.  The element whose children have the largest sum of densities
-holds the article; the least density on its path to the body is the threshold by which
+holds the article; the least density on its path to the body gives the threshold by which
 further parts of the article are told from their surroundings.
 """
 
@@ -35,6 +35,8 @@ banner cookie cookies consent gdpr notice popup modal overlay newsletter subscri
 sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager toc footer header masthead topbar
 comment comments commentlist disqus reply replies respond share sharing social related recommended widget
 search skip""".split())
+#: How many times less dense than the threshold a part of the article may be.
+VARIATION = 3
 #: What an opening tag ends, if it is open, and what shields it from that.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -153,16 +155,14 @@ def _article(elements: list[Element]) -> set[Element]:
     path = [top]
     while path[-1] in parent:
         path.append(parent[path[-1]])
-    marked = [e for e in path if e.tag in ("article", "main")]
-    if marked:
-        return {marked[-1]}
-    threshold = min(e.density for e in path[:-1] or path)
+    threshold = min(e.density for e in path[:-1] or path) / VARIATION
     chosen = {top}
-    # Along the path, what stands between dense neighbours belongs to the article too.
+    # Along the path, what stands between dense neighbours belongs to the article too, but for lists of links.
     for inner, at in zip(path, path[1:]):
         blocks = [e for e in at.elements() if e.tag in BLOCKS]
-        dense = [i for i, e in enumerate(blocks) if e is inner or e.chars and e.density >= threshold]
-        chosen.update(blocks[dense[0]:dense[-1] + 1] if dense else [])
+        dense = [i for i, e in enumerate(blocks)
+                 if e is inner or e.chars and (e.density >= threshold or e.tag == "h1")]
+        chosen.update(e for e in blocks[dense[0]:dense[-1] + 1] if e is not inner and 2 * e.links <= e.chars)
     return chosen
 
 
