@@ -71,6 +71,18 @@ def test_all_articles_of_a_page_without_its_teasers():
     assert alone == "\n\n".join(["Flood", *PROSE])
 
 
+def test_names_and_forms_do_not_void_an_article():
+    want = "\n\n".join(PROSE)
+    assert main_text.main_text(f'<body><form action="/"><div>{paragraphs(*PROSE)}</div></form></body>') == want
+    assert main_text.main_text("<body><form><p>Short page.</form></body>") == "Short page."
+    page = (f'<body><article><h1>Gauges</h1>{paragraphs(*PROSE)}<section id="related-work"><h2>Related work</h2>'
+            f'{paragraphs(*PROSE)}</section><h2 id="search-algorithm">Search</h2>{paragraphs(*PROSE)}</article></body>')
+    assert main_text.main_text(page) == "\n\n".join(["Gauges", *PROSE, "Related work", *PROSE, "Search", *PROSE])
+    comments = "<li><b>Reader</b><p>I do not agree with that, and nor does my neighbour.</p><a href=x>Reply</a>" * 8
+    page = f'<body><div><h1>Flood</h1>{paragraphs(*PROSE)}</div><div class="comments"><ul>{comments}</ul></div></body>'
+    assert main_text.main_text(page) == "\n\n".join(["Flood", *PROSE])
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain text", "<p>", "<div>" * 3000 + "deep", "<article><p>a</article>", "<b>&lt;x"]
     rows = spark.createDataFrame([(i, h, "own", 7) for i, h in enumerate(pages)],

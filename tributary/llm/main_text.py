@@ -1,17 +1,17 @@
 """Main text of web pages by composite text density.
 
-Elements that mark themselves as menus, adverts, comments and the like are taken out
-of the page's tree.  Every remaining element has a density: its characters per tag,
-weighted down by links.  The element whose children have the largest sum of densities
-holds the article; the least density on its path to the body gives the threshold by which
-further parts of the article are told from their surroundings.
+Every element has a density: its characters per tag, weighted down by links.  Elements
+named like menus, adverts, comments and the like, and forms, are taken out of the page's
+tree unless they read like an article themselves.  The element whose children have the
+largest sum of densities holds the article; the least density on its path to the body
+gives the threshold by which further parts of the article are told from their surroundings.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,16 +25,21 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
 section summary table tbody tfoot thead tr ul""".split())
 #: Elements that hold no text of an article.
-DROPPED = set("""script style noscript template head title nav footer aside form menu iframe button
+DROPPED = set("""script style noscript template head title nav footer aside menu iframe button
 select textarea option svg canvas object audio video map dialog datalist""".split())
 DROPPED_ROLES = set("""navigation banner contentinfo complementary search dialog alertdialog alert menu
-menubar toolbar form""".split())
+menubar toolbar""".split())
 #: Words in an element's class or id that tell what it is for.
 DROPPED_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion
 banner cookie cookies consent gdpr notice popup modal overlay newsletter subscribe subscription signup login
 sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager toc footer header masthead topbar
 comment comments commentlist disqus reply replies respond share sharing social related recommended widget
 search skip""".split())
+#: Elements whose names tell nothing: the whole page, and headings, named for links to their sections.
+UNNAMED = set("body main article h1 h2 h3 h4 h5 h6".split())
+#: Characters from which on density tells prose from notices, and those per tag in prose, headings included.
+PASSAGE = 200
+PROSE = 50
 #: How many times less dense than the threshold a part of the article may be.
 VARIATION = 3
 #: What an opening tag ends, if it is open, and what shields it from that.
@@ -77,7 +82,8 @@ class _Tree(HTMLParser):
         dropped = tag in DROPPED or hidden or (given.get("role") or "").lower() in DROPPED_ROLES
         if tag == "header":
             dropped = not any(e.tag in ("article", "main") for e in self.open)
-        element = Element(tag, dropped, not DROPPED_NAMES.isdisjoint(names) and tag not in ("body", "main"))
+        named = tag == "form" or given.get("role") == "form" or not DROPPED_NAMES.isdisjoint(names)
+        element = Element(tag, dropped, named and tag not in UNNAMED)
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -113,14 +119,13 @@ def _holds_heading(element: Element) -> bool:
     return False
 
 
-def _in_order(root: Element) -> list[Element]:
+def _in_order(root: Element, leaves: Callable[[Element], bool]) -> list[Element]:
     """All elements that stay, each before what it contains; the others leave the tree."""
     out, todo = [], [root]
     while todo:
         at = todo.pop()
         out.append(at)
-        at.parts = [p for p in at.parts if isinstance(p, str) or not (
-            p.dropped or p.named and not _holds_heading(p))]
+        at.parts = [p for p in at.parts if isinstance(p, str) or not leaves(p)]
         todo.extend(at.elements())
     return out
 
@@ -146,6 +151,26 @@ def _weigh(elements: list[Element]) -> None:
         at.density = chars / max(1, at.tags) * math.log(max(1.0, ratio) + 1e-9) / math.log(base + 1e-9 + 1)
 
 
+def _without_surroundings(elements: list[Element]) -> list[Element]:
+    """The weighed elements without those whose name, density and links all speak against them."""
+    whole = elements[0]
+    marked = any(e.tag in ("h1", "main", "article") for e in elements)
+
+    def leaves(element: Element) -> bool:
+        if not element.named or _holds_heading(element):
+            return False
+        prose = element.chars - element.links
+        if prose < PASSAGE and marked:
+            return True
+        # Comments can be longer than the article, so a name gives way only to nearly all of the text.
+        most = prose > (1 if element.tag == "form" else 4) * (whole.chars - whole.links - prose)
+        dense = (prose >= PASSAGE and element.chars >= PROSE * element.tags and 4 * element.links < element.chars
+                 and element.density >= whole.density / VARIATION)
+        return not (most or dense)
+
+    return _in_order(whole, leaves)
+
+
 def _article(elements: list[Element]) -> set[Element]:
     """The elements that hold the article, outermost first."""
     parent = {e: at for at in elements for e in at.elements()}
@@ -200,8 +225,11 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    elements = _in_order(tree.root)
+    elements = _in_order(tree.root, lambda e: e.dropped)
     _weigh(elements)
+    if any(e.named for e in elements):
+        elements = _without_surroundings(elements)
+        _weigh(elements)
     if not tree.root.chars:
         return ""
     return "\n\n".join(_blocks(tree.root, _article(elements)))
