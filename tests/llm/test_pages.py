@@ -29,6 +29,27 @@ def test_rules_and_words_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), model).count() == 0
 
 
+#: Made-up host names in several languages, none of them a name that the model learns from.
+UNWANTED_HOSTS = """royalpokerclub megaslots24 livebettingzone nudecamsnow hotmilfvideos buyviagrafast xanaxshop
+adserver7 clicktrackers popunderking paydayloansnow cryptogiveaway keygenworld replicabags sportwettenheute
+erotikmarkt sofortkreditportal apuestasdeportivas prestamosrapidos tragamonedasgratis scommessesportive
+pillolemiracolo apostasonline emprestimofacil gokkastenspelen bukmacherzy kasynopolska chwilowkidzis
+kazinovulkan stavkinasport canlibahissitesi situsjudibola pilulesminceur rencontrescoquines""".split()
+ORDINARY_HOSTS = """riverdalelibrary oaktownschool thegardenclub mountainbikereview jazzfestival opendatahub
+cityhospital familyrecipes birdwatchers trainspotting essexcounty sussexnews middlesexuniversity adultlearning
+soundtracks stadtbibliothek wetterbericht kochrezepte feuerwehrverein bibliothequemunicipale meteolocale
+recettesfaciles parisinfo noticiasdehoy recetasdecocina museodelprado ricettedellanonna bibliotecacomunale
+prefeituramunicipal gemeentehuis szkolapodstawowa pogodadzis novostigoroda beritaharian""".split()
+
+
+def test_word_model_knows_names_it_did_not_learn():
+    model = url_filter.WordModel(url_filter.read_word_costs(), url_filter.examples(url_filter.UNWANTED),
+                                 url_filter.examples(url_filter.WANTED))
+    blocked = [sum(model.odds(f"{name}.org", "/") > 0 for name in names) / len(names)
+               for names in (UNWANTED_HOSTS, ORDINARY_HOSTS)]
+    assert blocked[0] >= 0.8 and blocked[1] <= 0.1
+
+
 #: A made-up page with all that surrounds an article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><a href=/>Site</a></header><div id="cookie-notice">We use cookies on this site, many of them.</div>

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.url_words import UNWANTED, WANTED
 from tributary.llm.urls import url_host, url_path
 from tributary.sources.tables import scan_table
 
@@ -35,30 +36,6 @@ LEARNED_COST = 7.0
 #: Names whose words a Python worker remembers before it starts afresh.
 REMEMBERED_NAMES = 100_000
 
-#: Names of sites that a text corpus should leave out, and of ordinary ones.
-UNWANTED = """
-online casino win, casino bonus, best casino slots, poker win, poker chips, slots jackpot, jackpot win,
-free bets, sports bets, betting tips, betting odds, gambling bonus, roulette casino, lotto win,
-cheap pills, diet pills, pills online, pharmacy pills, viagra cheap, cialis cheap, meds cheap, drugs cheap,
-adult x, adult video, adult cams, xxx video, xxx cams, porn tube, porn hub, sex cams, sex dating, escorts adult,
-nude pics, hot singles, spam farm, link farm, seo spam, spam links, bulk spam, click farm, buy followers,
-buy likes, ads track, ads click, ad tracker, ads server, track click, tracking pixel, popup ads, banner ads,
-payday loans, fast loans, cheap loans, bad credit loans, replica watches, cheap watches, crack keygen,
-warez crack, torrent warez, get rich, fast cash, free cash, free prize, win prize, casino, pills, bets, porn, spam
-"""
-WANTED = """
-daily news, local news, world news, city news, science news, free library, public library, open library,
-school board, high school, music school, university press, university research, research center, open science,
-history museum, art museum, art gallery, city council, city guide, travel guide, travel blog, food blog,
-cooking recipes, easy recipes, garden tips, organic farm, family farm, farm market, dairy farm, weather today,
-weather map, health center, health care, family doctor, law office, tax office, post office, book review,
-book club, film review, film festival, music festival, race track, track and field, sound track, football club,
-tennis club, chess club, adult education, adult learning, car repair, home repair, home design, web design,
-software docs, developer docs, python docs, open source, free software, help center, support forum, user forum,
-community forum, photo blog, tech blog, my blog, company profile, about us, contact us, train times, bus times,
-cheap flights, win win, star watch, bird watch, job search, real estate, credit union, bank online, shop online
-"""
-
 
 def read_word_costs(tokenizer_dir: str | None = None) -> dict[str, float]:
     """Costs of words, by their rank in a public tokenizer's vocabulary under Zipf's law."""
@@ -79,8 +56,9 @@ class WordModel:
         words = counts[0].keys() | counts[1].keys()
         self.costs = costs | {w: min(LEARNED_COST, costs.get(w, LEARNED_COST)) for w in words}
         sizes = [sum(c.values()) + SMOOTHING * len(words) for c in counts]
-        self.evidence = {w: math.log((counts[0][w] + SMOOTHING) / sizes[0])
-                         - math.log((counts[1][w] + SMOOTHING) / sizes[1]) for w in words}
+        # Unwanted sites use ordinary words too: every other word of their names.
+        self.evidence = {w: math.log((1 + (counts[0][w] + SMOOTHING) / sizes[0]
+                                      / ((counts[1][w] + SMOOTHING) / sizes[1])) / 2) for w in words}
         self.known: dict[str, tuple[str, ...]] = {}
 
     def segment(self, name: str) -> tuple[str, ...]:
