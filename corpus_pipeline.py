@@ -20,7 +20,10 @@ from tributary.sources.tables import scan_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that labelled documents teach; those without letters go."""
+    """All documents with letters; those without, which are in no language, go.
+
+    A text in a language that no labelled document teaches counts as the nearest learned one and stays.
+    """
     found = identify_languages(docs, learn_languages(docs))
     return found.filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
