@@ -199,6 +199,14 @@ def test_likeness_of_near_copies_does_not_fall_with_length():
         assert fingerprints.likeness(own, other) < 0.05
 
 
+def test_secrets_without_digits_are_candidates(spark):
+    # Made-up secret; the second text has a digit elsewhere.
+    secret = "QwErTyUiOpAsDfGhJkLz"
+    texts = spark.createDataFrame([(f"token = {secret} end",), (f"token = {secret} end 7",)], "text string")
+    spans = personal_data.found_spans(F.col("text"), "secret", personal_data.CANDIDATES["secret"])
+    assert [[s.found for s in r.spans] for r in texts.select(spans.alias("spans")).collect()] == [[secret]] * 2
+
+
 def test_packing_places_every_token(spark, odd_docs, no_docs):
     tokenizer = packing.read_tokenizer()
     plain = Tokenizer.from_str(tokenizer)

@@ -36,7 +36,8 @@ CANDIDATES = {
                      r"(?: ?[\[(]? ?dot ?[\])]? ?[a-z]{2,12})++",
 }
 #: What a text must hold for a pattern to be tried at all.
-NEEDS = {"email": "@", "phone": r"\+[0-9]", "spelled_email": r"(?i)\bdot\b"}
+NEEDS = {"email": "@", "phone": r"\+[0-9]", "spelled_email": r"(?i)\bdot\b",
+         "secret": "[A-Za-z0-9+/_=-]{12}"}
 CONTEXT = 24
 CUES = {
     "secret": r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credential|bearer)",
