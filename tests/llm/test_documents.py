@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -225,6 +226,21 @@ def test_packing_places_every_token(spark, odd_docs, no_docs):
         filled[r.sequence_id] = r.offset + r.length
     assert max(filled.values()) <= 50
     assert packing.pack(packing.token_pieces(no_docs, tokenizer)).count() == 0
+    clashing = pieces.withColumns({c: F.lit("own") for c in ("_piece", "_rank", "_place", "_rows")})
+    again = packing.pack(clashing, capacity=50)
+    assert again.filter("_piece = 'own' and _rank = 'own' and _place = 'own' and _rows = 'own'").count() == len(rows)
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    tokenizer = packing.read_tokenizer()
+    texts = pa.array([" ".join(f"word{i * k}" for i in range(60)) for k in range(1, 9)])
+    ids, edges = packing.WordEncoder(tokenizer).encode(texts)
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(packing, "WORDS_AT_ONCE", 7)
+    encoder = packing.WordEncoder(tokenizer)
+    for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+        found, _ = encoder.encode(texts[i:i + 1])
+        assert found.tolist() == ids[low:high].tolist() and len(encoder.known) <= 100
 
 
 def test_best_fit_equals_one_document_at_a_time():

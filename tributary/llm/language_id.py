@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.llm.ranks import unused
 from tributary.llm.shingles import slices
 from tributary.sources.tables import scan_table
 
@@ -200,8 +201,9 @@ def identify_languages(docs: DataFrame, model: CrossParser | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(share)],
                                           ["lang_pred", "score"])
 
-    answer = docs.withColumn("_answer", predict("text"))
-    return answer.select(*docs.columns, "_answer.lang_pred", "_answer.score")
+    answer = unused("_answer", docs.columns)
+    return docs.withColumn(answer, predict("text")).select(
+        *docs.columns, f"{answer}.lang_pred", f"{answer}.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

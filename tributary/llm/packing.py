@@ -21,10 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tributary.llm.ranks import numbered_within
+from tributary.llm.ranks import numbered_within, unused
 from tributary.llm.shingles import slices, text_bytes, word_hashes, word_spans
 from tributary.llm.staging import stored
 from tributary.sources.tables import scan_table
@@ -32,8 +31,10 @@ from tributary.sources.tables import scan_table
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers before it starts afresh; each takes about 30 bytes.
+REMEMBERED_WORDS = 1 << 18
+#: Words that are tokenized in one call, whose answers take far more memory than their ids.
+WORDS_AT_ONCE = 2048
 
 
 class WordEncoder:
@@ -54,17 +55,31 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.row: dict[int, int] = {}
+        # Hashes in order, and the row of ``ends`` where the ids of each begin.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.row = np.zeros(0, dtype=np.int64)
         self.ids = np.array([END_ID], dtype=np.uint32)
         self.ends = np.array([0, 1], dtype=np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.row.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(found))))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=sizes.sum())
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        sizes, flat = [], [self.ids]
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                words[low:low + WORDS_AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, found)
+            flat.append(np.fromiter((i for ids in found for i in ids), dtype=np.uint32))
+        row = np.arange(len(hashes)) + len(self.ends) - 1
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate(flat)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.row = np.insert(self.known, at, hashes), np.insert(self.row, at, row)
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of those among ``hashes`` (distinct, in order) that are not remembered."""
+        if not len(self.known):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.flatnonzero(self.known[at] != hashes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and where each begins."""
@@ -75,16 +90,15 @@ class WordEncoder:
         starts, ends = word_spans(data, offsets, cuts)
         distinct, first, which = np.unique(
             word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.row) + len(distinct) > REMEMBERED_WORDS:
+        new = self._unknown(distinct)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.row]
-        if new:
-            raw = data.tobytes()
+            new = np.arange(len(distinct))
+        if len(new):
             at = first[new]
-            self._learn([keys[i] for i in new],
-                        [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        rows = np.fromiter(map(self.row.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
+            self._learn(distinct[new], [data[a:b].tobytes().decode()
+                                        for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        rows = self.row[np.searchsorted(self.known, distinct)][which]
         last = np.searchsorted(starts, offsets[1:])
         rows = np.insert(rows, last, 0)
         sizes = self.ends[rows + 1] - self.ends[rows]
@@ -176,8 +190,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...).
 
     Lengths run from 1 to ``capacity``.  A sequence's pieces stand without gaps from
-    offset 0 and fill at most ``capacity``.  Earlier columns of these names are replaced.  ``pieces`` is read twice, so it should be a
-    stored table.  An empty table stays empty.
+    offset 0 and fill at most ``capacity``.  Earlier columns of these names are replaced.
+    ``pieces`` is read twice, so it should be a stored table.  An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     counts = {n: c for n, c in pieces.groupBy("length").agg(F.count("*")).collect()}
@@ -186,20 +200,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # One number orders places by length, then rank.
     top = max(counts.values(), default=0) + 1
     starts = table[:, 0] * top + table[:, 1]
-    ranked = numbered_within(pieces, "length", F.struct("doc_id", "piece"), ["doc_id", "piece"],
-                             "_rank")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = batch.column("_rank").to_numpy()
-            at = np.searchsorted(starts, batch.column("length").to_numpy() * top + rank, "right") - 1
-            batch = batch.drop_columns(["_rank"])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(table[at, 3] + rank - table[at, 1]), pa.array(table[at, 4])],
-                [*batch.schema.names, "sequence_id", "offset"])
-
-    schema = StructType([*pieces.schema, *StructType().add("sequence_id", "long").add("offset", "long")])
-    return ranked.select(*pieces.columns, "_rank").mapInArrow(run, schema)
+    rank_name = unused("_rank", pieces.columns)
+    ranked = numbered_within(pieces, "length", F.struct("doc_id", "piece"), ["doc_id", "piece"], rank_name)
+
+    # Only lengths and ranks go to Python; ids and other columns stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        at = np.searchsorted(starts, length * top + rank, "right") - 1
+        return pa.StructArray.from_arrays(
+            [pa.array(table[at, 3] + rank - table[at, 1]), pa.array(table[at, 4])], ["sequence_id", "offset"])
+
+    found = unused("_place", ranked.columns)
+    return ranked.withColumn(found, place("length", rank_name)).select(
+        *pieces.columns, f"{found}.sequence_id", f"{found}.offset")
 
 
 def read_tokenizer(folder: str | None = None) -> str:
