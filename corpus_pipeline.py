@@ -52,12 +52,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
+    """All documents, repeated rows included, with personal data in their texts replaced by its kind.
+
+    A null text stays null, and so does its number of characters.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, in pieces placed in sequences of at most 4096 tokens."""
+    """Token ids of all documents, in pieces placed in sequences of at most 4096 tokens.
+
+    A null or empty text is packed as an end mark alone, and repeated rows are packed each.
+    """
     return pack(stored(token_pieces(docs, read_tokenizer()), "token_pieces"))
 
 
