@@ -15,6 +15,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 TABLES = [
     "hydro_flow", "hydro_level", "hydro_stations", "water_records", "sensor_daily",
     "sensor_stations", "climate_daily", "climate_stations", "climate_records", "target_stations",
+    "record_receipts", "sync_catalog_entries",
 ]
 
 

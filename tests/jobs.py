@@ -8,7 +8,9 @@ MODULES = [
     "tributary.plans.gather", "tributary.plans.prepare", "tributary.plans.stations",
     "tributary.plans.observations", "tributary.plans.hydrology", "tributary.plans.climate",
     "tributary.plans.quality", "tributary.plans.store_audit", "tributary.plans.geo",
-    "tributary.plans.post", "tributary.plans.models", "tributary.streaming.jobs",
+    "tributary.plans.post", "tributary.plans.models", "tributary.plans.forecast",
+    "tributary.plans.neighbours", "tributary.plans.store_history", "tributary.plans.release",
+    "tributary.streaming.jobs",
 ]
 
 

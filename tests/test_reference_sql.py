@@ -19,7 +19,8 @@ ODD_CHECKED = [
     "nearest_climate_station", "provisional_backlog", "stream_hydro_daily",
     "stream_sensor_pivot", "stream_latest_reading", "stream_observation_classification",
     "catalog_conflicts", "water_temperature_exceedance", "patch_climate_records",
-    "map_inserts_to_target",
+    "map_inserts_to_target", "neighbour_temperature_check", "withdrawn_values",
+    "station_sync_history", "store_delivery_delay", "open_data_release", "monthly_water_balance",
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.expressions import EARTH_RADIUS_KM, haversine_km
@@ -77,13 +77,29 @@ MAX_RADIUS_KM = math.pi * EARTH_RADIUS_KM
 RADIUS_GROWTH = 4.0
 
 
+def _closest(pairs: DataFrame, left_key: str, right_key: str, count: int, all_of_them: bool) -> DataFrame:
+    """The ``count`` closest pairs of each left point; with ``all_of_them``, only where there are as many."""
+    if count == 1:
+        best = F.min(F.struct(F.col("distance_km").alias("d"), F.col(right_key).alias("k"))).alias("b")
+        return pairs.groupBy(left_key).agg(best).select(
+            left_key, F.col("b.k").alias(right_key), F.col("b.d").alias("distance_km"))
+    place = F.row_number().over(Window.partitionBy(left_key).orderBy("distance_km", right_key))
+    best = pairs.withColumn("_place", place).where(F.col("_place") <= count)
+    if all_of_them:
+        # The last place is taken only if all are.
+        best = best.withColumn("_found", F.max("_place").over(Window.partitionBy(left_key))).where(
+            F.col("_found") == count)
+    return best.select(left_key, right_key, "distance_km")
+
+
 def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
             left_cols: tuple[str, str], right_cols: tuple[str, str],
-            exclude_same_key: bool = False) -> DataFrame:
-    """For each left point, the nearest right point (ties to the smallest key) and its distance.
+            exclude_same_key: bool = False, count: int = 1) -> DataFrame:
+    """For each left point, the nearest right points (ties to the smallest key) and their distances.
 
-    Points are searched in rings of growing radius; a point is settled at
-    the first radius within which it has any neighbour, because every point
+    One row per left point and neighbour, of which there are ``count``, or fewer if the right
+    side has fewer.  Points are searched in rings of growing radius; a point is settled at
+    the first radius within which it has enough neighbours, because every point
     within that radius lies in the searched cells.  Only unsettled points go
     on to the next, coarser ring, so the coarse rings see few points.  Each
     ring's unsettled set is checkpointed to cut the lineage.  With
@@ -99,12 +115,10 @@ def nearest(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
                              left_cols=left_cols, right_cols=right_cols)
         if exclude_same_key:
             pairs = pairs.where(F.col(left_key) != F.col(right_key))
-        best = pairs.groupBy(left_key).agg(F.min(F.struct(
-            F.col("distance_km").alias("d"), F.col(right_key).alias("k"))).alias("b")).select(
-            left_key, F.col("b.k").alias(right_key), F.col("b.d").alias("distance_km"))
-        best = best.checkpoint()
+        last = radius >= MAX_RADIUS_KM
+        best = _closest(pairs, left_key, right_key, count, all_of_them=not last).checkpoint()
         settled = best if settled is None else settled.unionByName(best)
-        if radius >= MAX_RADIUS_KM:
+        if last:
             break
         pending = pending.join(best.select(left_key), left_key, "left_anti").checkpoint()
         if pending.isEmpty():

@@ -60,17 +60,21 @@ def hydro_daily_window(flow: DataFrame, level: DataFrame, window: DateWindow) ->
                        scan_date_range(level, "Date", window.start, window.end))
 
 
-def sensor_daily_window(long: DataFrame, window: DateWindow) -> DataFrame:
-    """Long sensor readings of the window as one wide row per station, name and day."""
+def sensor_daily_wide(long: DataFrame) -> DataFrame:
+    """Long sensor readings as one wide row per station, name and day."""
     wide = pivot_parameters(
-        scan_date_range(long, "Date", window.start, window.end),
-        keys=["station_number", "station_name", "Date"],
+        long, keys=["station_number", "station_name", "Date"],
         param_col="Parameter", value_col="Value",
         parameters=SENSOR_PARAMETERS, exclude=SENSOR_EXCLUDED_PARAMETERS)
     return wide.select("station_number", "station_name", F.col("Date").alias("datetime"),
                        "water_level", "water_temperature", "sensor_depth", "pressure")
 
 
+def sensor_daily_window(long: DataFrame, window: DateWindow) -> DataFrame:
+    """The wide sensor rows of the window."""
+    return sensor_daily_wide(scan_date_range(long, "Date", window.start, window.end))
+
+
 def climate_daily_window(daily: DataFrame, window: DateWindow) -> DataFrame:
     """Climate daily rows of the window, all columns unchanged."""
     return scan_date_range(daily, "datetime", window.start, window.end).select(

@@ -107,13 +107,18 @@ def with_station_names(inserts: DataFrame, incoming: DataFrame, spec: FeedSpec)
     return inserts.drop(spec.name_col).join(names, keys, "left")
 
 
-def staged_rows(inserts: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Insert rows as staged: feed columns plus the constant fields of the upload."""
+def staged_columns(spec: FeedSpec) -> list[str]:
+    """The columns of a feed's staged files: its own and the constant fields of the upload."""
     names = [spec.name_col] if spec.name_col else []
-    extra = [F.lit(spec.owner).cast("bigint").alias("owner"), F.lit("").alias("comments")]
-    if spec.published_constant is not None:
-        extra.append(F.lit(spec.published_constant).alias("published"))
-    return inserts.select(spec.station_col, spec.date_col, *names, *spec.compared_feed, *extra)
+    published = ["published"] if spec.published_constant is not None else []
+    return [spec.station_col, spec.date_col, *names, *spec.compared_feed, "owner", "comments", *published]
+
+
+def staged_rows(inserts: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Insert rows as staged."""
+    return inserts.withColumns({
+        "owner": F.lit(spec.owner).cast("bigint"), "comments": F.lit(""),
+        "published": F.lit(spec.published_constant)}).select(*staged_columns(spec))
 
 
 @dataclass

@@ -1,33 +1,22 @@
-"""Post phase entry points: the whole sync of all feeds, and loading staged inserts."""
+"""Post phase entry point: the whole sync of all feeds, staged inserts loaded."""
 
 from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tributary.feeds import (
-    CLIMATE,
-    CLIMATE_RECORD_COLUMNS,
-    HYDRO,
-    SENSOR,
-    WATER_RECORD_COLUMNS,
-    FeedSpec,
-)
-from tributary.functions.expressions import record_day
-from tributary.operators.ids import append_sequential_ids, next_id
+from tributary.feeds import CLIMATE, HYDRO, SENSOR, FeedSpec
 from tributary.plans.gather import all_sources_latest
+from tributary.plans.loading import load_backlog
 from tributary.plans.observations import sync_feed_observations
 from tributary.plans.params import sync_window
 from tributary.plans.prepare import prepared_climate, prepared_hydro, prepared_sensor
 from tributary.plans.stations import sync_feed_stations
 from tributary.session import work_dir
-from tributary.sources.files import CSV_OPTIONS
-from tributary.sources.store import SnapshotStore, in_months, months_between, record_month, run_key
+from tributary.sources.store import SnapshotStore
 from tributary.sources.tables import Tables, as_date
 
 # Feeds in the order the post phase syncs them; each sees the snapshots the
@@ -36,23 +25,6 @@ POST_ORDER = (SENSOR, CLIMATE, HYDRO)
 PREPARED = {"sensor": prepared_sensor, "climate": prepared_climate, "hydro": prepared_hydro}
 
 
-def staged_schema(spec: FeedSpec) -> StructType:
-    """Declared types of a feed's staged insert files (keys, station name, compared columns)."""
-    from pyspark.sql.types import (
-        BooleanType,
-        DateType,
-        DoubleType,
-        StringType,
-        StructField,
-    )
-
-    kinds = {"double": DoubleType(), "text": StringType(), "boolean": BooleanType()}
-    names = [StructField(spec.name_col, StringType())] if spec.name_col else []
-    return StructType([StructField(spec.station_col, StringType()),
-                       StructField(spec.date_col, DateType())] + names
-                      + [StructField(c.feed, kinds[c.kind]) for c in spec.compared])
-
-
 def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None,
                    run_date=None, store_dir: str | None = None,
                    load_inserts: bool = True) -> DataFrame:
@@ -60,7 +32,8 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
 
     Without bounds, as_of is the latest reading in the sources, the window
     ends at as_of and starts 31 days earlier.  Each feed's staged inserts are
-    then bulk-loaded into its records store (unless ``load_inserts`` is off),
+    then bulk-loaded into its records store (unless ``load_inserts`` is off), with
+    those of earlier run dates that are still waiting,
     so a rerun after a complete run finds nothing to create, update or
     insert.  Returns the number of rows of each (feed, stage, action).
 
@@ -105,9 +78,8 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
                                             stores[spec.records_table], window, run_day,
                                             f"{root}/staged/{spec.name}")
             if load_inserts:
-                load_staged_inserts(spark, f"{result.stage_root}/run_date={result.run_date}",
-                                    stores[spec.records_table], spec, staged_schema(spec),
-                                    f"{root}/load_status/{spec.name}/{result.run_date}")
+                load_backlog(spark, stores[spec.records_table], {spec: result.stage_root},
+                             f"{root}/load_ledger/{spec.name}")
             out[spec.name] = result.classified
         return out
 
@@ -131,104 +103,3 @@ def post_all_feeds(spark: SparkSession, data_dir: str, start=None, end=None, as_
                 F.col("count").alias("rows"))))
         counts = part if counts is None else counts.unionByName(part)
     return counts
-
-
-def _parsed(raw: DataFrame, schema: StructType) -> tuple[list, F.Column]:
-    """Typed columns of a text row and a flag telling whether any value failed to parse."""
-    cols, bad = [], F.lit(False)
-    for f in schema.fields:
-        text = F.col(f"`{f.name}`")
-        typed = text.try_cast(f.dataType)
-        cols.append(typed.alias(f.name))
-        given = text.isNotNull() & (F.trim(text) != F.lit(""))
-        bad = bad | (given & typed.isNull())
-    return cols, bad
-
-
-def record_columns(spec: FeedSpec) -> tuple[str, ...]:
-    return CLIMATE_RECORD_COLUMNS if spec.records_table == "climate_records" else WATER_RECORD_COLUMNS
-
-
-def staged_as_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Staged feed rows in the store records' shape (ids not yet assigned).
-
-    Measures and flags take their store names; measures the feed does not
-    carry are null, and so is the station's name where the feed has none.
-    """
-    targets = {c.feed: c.target for c in spec.compared}
-    kinds = {c.target: c.kind for c in spec.compared}
-    values = {targets[k]: F.col(k) for k in targets if targets[k] != "published"}
-    published = (F.lit(spec.published_constant) if spec.published_constant is not None
-                 else F.col(next(c.feed for c in spec.compared if c.target == "published")))
-    location_name = F.col(spec.name_col) if spec.name_col else F.lit(None)
-    cols = []
-    for name in record_columns(spec):
-        if name == "id":
-            continue
-        if name == "datetime":
-            cols.append(F.date_format(spec.date_col, "yyyy-MM-dd").alias(name))
-        elif name == "station":
-            cols.append(F.struct(F.col(spec.station_col).alias("station_id"),
-                                 location_name.cast("string").alias("location_name")).alias(name))
-        elif name == "owner":
-            cols.append(F.lit(spec.owner).cast("bigint").alias(name))
-        elif name == "comments":
-            cols.append(F.lit("").alias(name))
-        elif name == "published":
-            cols.append(published.alias(name))
-        else:
-            kind = "string" if kinds.get(name) == "text" else "double"
-            cols.append(values.get(name, F.lit(None)).cast(kind).alias(name))
-    return rows.select(*cols)
-
-
-def load_staged_inserts(spark: SparkSession, stage_dir: str, store: SnapshotStore,
-                        spec: FeedSpec, schema: StructType, status_dir: str) -> DataFrame:
-    """Bulk-load staged CSV files into the records store, file by file.
-
-    One scan reads every staged file with its name.  A file whose values do
-    not all parse is marked 'failed' and loads nothing; it is left in place
-    for a retry.  Rows of the other files become new records with fresh ids,
-    unless their station and day are already stored, so a rerun adds
-    nothing twice.  The per-file status table is written and returned.
-    """
-    try:
-        raw = spark.read.options(**CSV_OPTIONS).option("basePath", stage_dir).csv(stage_dir)
-        raw.columns
-    except AnalysisException as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "file_name string, rows bigint, status string")
-        raise
-    cols, bad = _parsed(raw, schema)
-    typed = raw.select(F.col("file_name").cast("string").alias("file_name"), *cols,
-                       bad.alias("_bad"))
-    status = typed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.bool_or("_bad").alias("_failed")).select(
-        "file_name", "rows",
-        F.when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"))
-    status.write.mode("overwrite").parquet(status_dir)
-    status = spark.read.parquet(status_dir)
-    good = typed.join(status.where(F.col("status") == "loaded").select("file_name"),
-                      "file_name", "left_semi")
-    first, last = good.agg(F.min(spec.date_col), F.max(spec.date_col)).first()
-    if first is None:
-        return status
-    records = store.read()
-    # Only the staged months can hold the same days; the range reaches the scan.
-    stored_keys = records.where(in_months(months_between(first, last))).select(
-        F.col("station.station_id").alias(spec.station_col),
-        record_day("datetime").alias(spec.date_col)).distinct()
-    fresh = good.join(stored_keys, [spec.station_col, spec.date_col], "left_anti")
-    fresh = fresh.dropDuplicates([spec.station_col, spec.date_col])
-    version, _ = store.current()
-    shaped = staged_as_records(fresh, spec).withColumn("_k1", F.col("station.station_id")).withColumn(
-        "_k2", F.col("datetime"))
-    numbered = append_sequential_ids(shaped, ["_k1", "_k2"], next_id(records)).drop("_k1", "_k2")
-    numbered = numbered.select(*record_columns(spec)).checkpoint()
-    # The loaded rows' months (at most one per month of the window) are the
-    # only ones rewritten.
-    months = sorted(r[0] for r in numbered.select(record_month()).distinct().collect())
-    if months:
-        month_rows = records.where(in_months(months)).unionByName(numbered)
-        store.commit_months(month_rows, months, run_key("load", spec.name, stage_dir, version))
-    return status

@@ -37,10 +37,12 @@ def write_csv_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def _path_missing(err: AnalysisException) -> bool:
+def path_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist or holds no file yet."""
     cls = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cls() if cls else None
-    return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
+    return (name in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+            or "Path does not exist" in str(err))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -62,7 +64,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, *,
         raw = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
         columns = raw.columns
     except AnalysisException as err:
-        if missing_ok and _path_missing(err):
+        if missing_ok and path_missing(err):
             return empty_frame(spark, schema)
         raise
     if not columns:
@@ -116,7 +118,7 @@ def read_staged(spark: SparkSession, stage_root: str, schema: StructType,
                .option("basePath", path).csv(path))
         columns = raw.columns
     except AnalysisException as err:
-        if missing_ok and _path_missing(err):
+        if missing_ok and path_missing(err):
             columns = []
         else:
             raise
