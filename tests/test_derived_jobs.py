@@ -158,3 +158,20 @@ def test_nearest_matches_brute_force_with_isolated_points(spark):
     brute = sum(int((hav(l.la, l.lo, right.ra.to_numpy(), right.ro.to_numpy()) <= 150.0).sum())
                 for _, l in left.iterrows())
     assert pairs == brute
+
+
+def test_clean_rows_are_source_rows_with_all_columns(spark, odd_dir):
+    from tributary.plans.quality import validate_hydro_rows
+    from tributary.sources.tables import Tables
+
+    found = validate_hydro_rows(spark, odd_dir)
+    t = Tables(spark, odd_dir)
+    key = ["STATION_NUMBER", "Date", "Value", "pub_status"]
+    for source, rows in (("flow", t.hydro_flow), ("level", t.hydro_level)):
+        clean = found.clean[source]
+        assert clean.columns == rows.columns and clean.count() > 0
+        assert clean.exceptAll(rows).isEmpty()
+        # What is not clean is in quarantine, once for each reason.
+        failed = found.failures.where(f"source = '{source}'").select(*key).distinct()
+        assert rows.exceptAll(clean).select(*key).distinct().exceptAll(failed).isEmpty()
+        assert rows.count() == clean.count() + rows.exceptAll(clean).count()

@@ -24,3 +24,13 @@ def test_default_window_is_the_32_days_before_the_latest_reading(spark, tiny_dir
     daily = gather.export_hydro_daily(spark, tiny_dir, "2024-11-30", "2024-12-31",
                                       out_dir=f"{scratch}/x")
     assert out["export_hydro_daily"] == daily.count()
+
+
+def test_daily_exports_report_whether_they_wrote(spark, tiny_dir, scratch):
+    for start, written in (("2024-12-01", True), ("2030-01-01", False)):
+        end = start[:8] + "31"
+        rows = gather.export_sensor_daily(spark, tiny_dir, start, end, out_dir=scratch).count()
+        status = spark.read.parquet(f"{scratch}/sensor_daily_status").collect()
+        assert [tuple(r) for r in status] == [("sensor_daily", rows, written)] and (rows > 0) == written
+    # The empty window left the earlier file.
+    assert "sensor_daily.csv" in os.listdir(scratch)

@@ -16,7 +16,8 @@ def _plan(df) -> str:
 def test_sync_plan_pushes_filters_and_stays_in_the_jvm(spark, tiny_dir):
     t = Tables(spark, tiny_dir)
     window = hydro_history(t, "2024-01-01", "2024-01-31")
-    labelled = observations.classify(prepared_hydro(t, window), t.water_records, HYDRO, window)
+    labelled = observations.classify(
+        observations.incoming_one_per_key(prepared_hydro(t, window), HYDRO), t.water_records, HYDRO, window)
     plan = _plan(labelled)
     assert "PushedFilters: [IsNotNull(Date), GreaterThanOrEqual(Date,2024-01-01)" in plan
     assert "GreaterThanOrEqual(datetime,2023-12-31)" in plan

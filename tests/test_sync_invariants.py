@@ -105,8 +105,8 @@ def test_backfill_restarts_at_month_granularity(spark, tiny_dir, scratch, monkey
     assert months == len(observations.month_windows(history))
     monkeypatch.setattr(store_module.SnapshotStore, "commit_months", real_commit)
     calls = []
-    original = observations.classify
-    monkeypatch.setattr(observations, "classify",
+    original = observations.label_once
+    monkeypatch.setattr(observations, "label_once",
                         lambda *a, **k: calls.append(1) or original(*a, **k))
     labelled, snapshot = observations.backfill_feed(spark, t, HYDRO, history, scratch, prepared_hydro)
     assert calls == []
@@ -134,8 +134,8 @@ def test_labels_do_not_depend_on_partitions_or_time_zone(spark, odd_dir, scratch
     window = hydro_history(t)
 
     def labels():
-        return observations.classify(prepared_hydro(t, window), t.water_records, HYDRO,
-                                     window).toPandas()
+        one = observations.incoming_one_per_key(prepared_hydro(t, window), HYDRO)
+        return observations.classify(one, t.water_records, HYDRO, window).toPandas()
 
     base = labels()
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def one_copy_per_key(df: DataFrame, keys: Iterable[str],
-                     order: Iterable[str] | None = None) -> DataFrame:
+                     order: Iterable[str] | None = None, **more: Column) -> DataFrame:
     """One row per key; where copies differ, a fixed copy is kept.
 
     The kept copy is the smallest by ``order`` (default: all non-key
     columns, in order), each compared ascending with nulls last.  The choice
-    depends only on the rows, not on partitioning or arrival.
+    depends only on the rows, not on partitioning or arrival.  ``more`` are further
+    columns, aggregated over all copies of the key.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
@@ -27,11 +28,14 @@ def one_copy_per_key(df: DataFrame, keys: Iterable[str],
     ranked = []
     for i, c in enumerate(order):
         ranked += [F.col(f"`{c}`").isNull().alias(f"_n{i}"), F.col(f"`{c}`").alias(f"_v{i}")]
-    payload = [F.col(f"`{c}`").alias(c) for c in rest]
-    picked = df.groupBy(*keys).agg(
-        F.min(F.struct(*ranked, F.struct(*payload).alias("_row"))).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick._row.`{c}`").alias(c) for c in rest]).select(
-        *[F.col(f"`{c}`") for c in df.columns])
+    # Ordered values are carried once; the row is put together again from them.
+    place = {c: f"_v{i}" for i, c in enumerate(order)}
+    payload = [F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(rest) if c not in place]
+    place |= {c: f"_p{i}" for i, c in enumerate(rest) if c not in place}
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*ranked, *payload)).alias("_pick"),
+                                   *(column.alias(name) for name, column in more.items()))
+    return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_pick.{place[c]}").alias(c)
+                           for c in df.columns], *more)
 
 
 def lowest_id_per_key(df: DataFrame, keys: Iterable[str], id_col: str = "id",

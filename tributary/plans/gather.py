@@ -137,31 +137,44 @@ def export_climate_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
     return df
 
 
+def export_daily(frame: DataFrame, out: str, name: str) -> Export:
+    """Write a daily table to ``<out>/<name>.csv`` if it has rows, and whether it did beside it.
+
+    The rows are computed once: written to shared storage, from which the export is made and the
+    caller reads.  ``<out>/<name>_status`` holds one row: export, rows, written.
+    """
+    spark = frame.sparkSession
+    kept = work_dir(spark, "daily_exports", name)
+    frame.write.parquet(kept)
+    frame = spark.read.parquet(kept)
+    written = write_csv_if_nonempty(frame, f"{out}/{name}.csv")
+    status = frame.agg(F.lit(name).alias("export"), F.count("*").alias("rows"), F.lit(written).alias("written"))
+    status.write.mode("overwrite").parquet(f"{out}/{name}_status")
+    return Export(f"export_{name}", frame, f"{out}/{name}.csv", written)
+
+
 def export_hydro_daily(spark: SparkSession, data_dir: str, start=None, end=None,
                        out_dir: str | None = None) -> DataFrame:
     """Write flow and level of the window (whole history by default) when non-empty."""
     t = Tables(spark, data_dir)
-    df = hydro_daily_window(t.hydro_flow, t.hydro_level, hydro_history(t, start, end))
-    write_csv_if_nonempty(df, f"{_out(spark, out_dir, 'export_hydro_daily')}/hydro_daily.csv")
-    return df
+    rows = hydro_daily_window(t.hydro_flow, t.hydro_level, hydro_history(t, start, end))
+    return export_daily(rows, _out(spark, out_dir, "export_hydro_daily"), "hydro_daily").frame
 
 
 def export_sensor_daily(spark: SparkSession, data_dir: str, start=None, end=None,
                         out_dir: str | None = None) -> DataFrame:
     """Write the wide sensor table of the window (whole history by default) when non-empty."""
     t = Tables(spark, data_dir)
-    df = sensor_daily_window(t.sensor_daily, sensor_history(t, start, end))
-    write_csv_if_nonempty(df, f"{_out(spark, out_dir, 'export_sensor_daily')}/sensor_daily.csv")
-    return df
+    rows = sensor_daily_window(t.sensor_daily, sensor_history(t, start, end))
+    return export_daily(rows, _out(spark, out_dir, "export_sensor_daily"), "sensor_daily").frame
 
 
 def export_climate_daily(spark: SparkSession, data_dir: str, start=None, end=None,
                          out_dir: str | None = None) -> DataFrame:
     """Write the climate rows of the window (whole history by default) when non-empty."""
     t = Tables(spark, data_dir)
-    df = climate_daily_window(t.climate_daily, climate_history(t, start, end))
-    write_csv_if_nonempty(df, f"{_out(spark, out_dir, 'export_climate_daily')}/climate_daily.csv")
-    return df
+    rows = climate_daily_window(t.climate_daily, climate_history(t, start, end))
+    return export_daily(rows, _out(spark, out_dir, "export_climate_daily"), "climate_daily").frame
 
 
 FEED_EXPORTS = {
@@ -195,8 +208,7 @@ def run_gather(spark: SparkSession, data_dir: str, out_dir: str, window: DateWin
             exports.append(Export(name, frame, path, True))
     for name, build in dailies:
         if name in wanted:
-            frame, path = build(), f"{out}/{name.removeprefix('export_')}.csv"
-            exports.append(Export(name, frame, path, write_csv_if_nonempty(frame, path)))
+            exports.append(export_daily(build(), out, name.removeprefix("export_")))
     return exports
 
 

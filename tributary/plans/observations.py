@@ -72,39 +72,43 @@ def stored_flat(records_in_window: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def incoming_one_per_key(incoming: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One incoming row per (station, day); a fixed copy where copies differ."""
+    """One incoming row per (station, day); a fixed copy where copies differ.
+
+    ``_first_name`` is the first station name of the day's copies in code-point order, null
+    if they have none or the feed has no names.
+    """
     keys = [spec.station_col, spec.date_col]
-    cols = keys + spec.compared_feed + ([spec.name_col] if spec.name_col else [])
-    return one_copy_per_key(incoming.select(*cols), keys,
-                            order=spec.compared_feed + ([spec.name_col] if spec.name_col else []))
+    names = [spec.name_col] if spec.name_col else []
+    first = F.min(spec.name_col) if names else F.lit(None).cast("string")
+    return one_copy_per_key(incoming.select(*keys, *spec.compared_feed, *names), keys,
+                            order=spec.compared_feed + names, _first_name=first)
 
 
 def classify(incoming: DataFrame, records: DataFrame, spec: FeedSpec,
-             window: DateWindow, work_path: str | None = None) -> DataFrame:
-    """The labelled incoming rows of the window (lazy).
-
-    With ``work_path`` the one-per-key incoming rows are written there first,
-    so the labelling's two joins read them instead of deriving them twice.
-    """
+             window: DateWindow) -> DataFrame:
+    """The labelled incoming rows of the window (lazy); ``incoming`` has one row per key."""
     stored = stored_flat(stored_in_window(records, window), spec)
-    one = incoming_one_per_key(incoming, spec)
-    if work_path is not None:
-        one.write.mode("overwrite").parquet(work_path)
-        one = one.sparkSession.read.parquet(work_path)
-    return reconcile.classify_observations(one, stored, spec)
+    return reconcile.classify_observations(incoming, stored, spec)
 
 
-def with_station_names(inserts: DataFrame, incoming: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Insert rows with the station name their feed gives for that station and day.
+def label_once(incoming: DataFrame, records: DataFrame, spec: FeedSpec, window: DateWindow,
+               folder: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled rows of the window and its inserts with station names, from one reading of the feed.
 
-    Where copies of a day differ in it, the first name in code-point order is taken.
-    Feeds without names are returned as they are.
+    The one-per-key incoming rows and the labels are written to ``folder``; all later steps
+    read them there.
     """
-    if not spec.name_col:
-        return inserts
-    keys = [spec.station_col, spec.date_col]
-    names = incoming.groupBy(*keys).agg(F.min(spec.name_col).alias(spec.name_col))
-    return inserts.drop(spec.name_col).join(names, keys, "left")
+    spark = incoming.sparkSession
+    incoming_one_per_key(incoming, spec).write.mode("overwrite").parquet(f"{folder}/incoming")
+    one = spark.read.parquet(f"{folder}/incoming")
+    classify(one, records, spec, window).write.mode("overwrite").parquet(f"{folder}/classified")
+    classified = spark.read.parquet(f"{folder}/classified")
+    inserts = classified.where(F.col("action") == "insert")
+    if spec.name_col:
+        keys = [spec.station_col, spec.date_col]
+        names = one.select(*keys, F.col("_first_name").alias(spec.name_col))
+        inserts = inserts.join(names, keys, "left")
+    return classified, inserts
 
 
 def staged_columns(spec: FeedSpec) -> list[str]:
@@ -140,14 +144,11 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
     key = run_key("observations", spec.name, window.start, window.end, run_date, version)
     records = store.read()
     run_path = f"{store.root}/runs/{key}"
-    classify(incoming, records, spec, window, f"{run_path}/incoming").write.mode(
-        "overwrite").parquet(f"{run_path}/classified")
-    classified = spark.read.parquet(f"{run_path}/classified")
+    classified, inserts = label_once(incoming, records, spec, window, run_path)
     reconcile.summarize_actions(classified, spec.station_col).write.mode(
         "overwrite").parquet(f"{run_path}/summary")
     summary = spark.read.parquet(f"{run_path}/summary")
 
-    inserts = with_station_names(classified.where(F.col("action") == "insert"), incoming, spec)
     stage_per_station(staged_rows(inserts, spec), stage_root, spec.station_col,
                       str(as_date(run_date)))
     updates = classified.where(F.col("action") == "update")
@@ -275,7 +276,7 @@ def map_inserts_to_target(spark: SparkSession, data_dir: str, start=None,
     t = Tables(spark, data_dir)
     window = climate_history(t, start, end)
     incoming = incoming_one_per_key(prepared_climate(t, window), CLIMATE)
-    labelled = classify(prepared_climate(t, window), t.climate_records, CLIMATE, window)
+    labelled = classify(incoming, t.climate_records, CLIMATE, window)
     inserts = labelled.where(F.col("action") == "insert").join(
         incoming.select(CLIMATE.station_col, CLIMATE.date_col, CLIMATE.name_col),
         [CLIMATE.station_col, CLIMATE.date_col])
@@ -357,14 +358,10 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
         folder = f"{root}/runs/{key}"
         if key in finished:
             return folder
-        incoming = prepare(t, window)
-        labelled = classify(incoming, records, spec, window, f"{folder}/incoming")
-        labelled.write.mode("overwrite").parquet(f"{folder}/classified")
-        classified = spark.read.parquet(f"{folder}/classified")
+        classified, inserts = label_once(prepare(t, window), records, spec, window, folder)
         patches = reconcile.patch_records(classified.where(F.col("action") == "update"),
                                           stored_in_window(records, window), spec)
         patches.write.mode("overwrite").parquet(f"{folder}/patches")
-        inserts = with_station_names(classified.where(F.col("action") == "insert"), incoming, spec)
         stage_per_station(staged_rows(inserts, spec),
                           f"{root}/staged/{spec.name}", spec.station_col, str(window.end))
         ledger.mark(key, folder)

@@ -10,6 +10,7 @@ table and the clean rows that pass on.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -183,8 +184,10 @@ def sensor_parameter_completeness(spark: SparkSession, data_dir: str) -> DataFra
 
 @dataclass
 class Validation:
+    """``clean`` holds the passing rows of each source, with all its columns as they were."""
+
     failures: DataFrame
-    clean: DataFrame
+    clean: dict[str, DataFrame]
     counts: DataFrame
 
 
@@ -207,33 +210,30 @@ def check_hydro_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     ])).drop("_known", "_conflict")
 
 
-def _split(checked: DataFrame, out_dir: str, cols: list[str]) -> Validation:
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
-    checked = checked.sparkSession.read.parquet(f"{out_dir}/checked")
-    failures = checked.where(F.size("reasons") > 0).select(
-        *[F.col(f"`{c}`") for c in cols], F.explode("reasons").alias("reason"))
-    clean = checked.where(F.size("reasons") == 0).select(*cols)
-    failures.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    failures.groupBy("reason").count().write.mode("overwrite").parquet(f"{out_dir}/counts")
-    spark = checked.sparkSession
-    return Validation(spark.read.parquet(f"{out_dir}/quarantine"),
-                      spark.read.parquet(f"{out_dir}/clean"),
-                      spark.read.parquet(f"{out_dir}/counts"))
+def _split(checked: dict[str, DataFrame], out_dir: str, cols: list[str]) -> Validation:
+    """Part each source's checked rows; ``cols`` (and the source) are kept of those that fail."""
+    failures, clean = [], {}
+    for source, rows in checked.items():
+        spark = rows.sparkSession
+        rows.write.mode("overwrite").parquet(f"{out_dir}/checked/{source}")
+        rows = spark.read.parquet(f"{out_dir}/checked/{source}")
+        failures.append(rows.where(F.size("reasons") > 0).select(
+            F.lit(source).alias("source"), *[F.col(f"`{c}`") for c in cols], F.explode("reasons").alias("reason")))
+        rows.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean/{source}")
+        clean[source] = spark.read.parquet(f"{out_dir}/clean/{source}")
+    reduce(DataFrame.unionByName, failures).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    quarantine.groupBy("reason").count().write.mode("overwrite").parquet(f"{out_dir}/counts")
+    return Validation(quarantine, clean, spark.read.parquet(f"{out_dir}/counts"))
 
 
 def validate_hydro_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Validation:
-    """Check raw flow and level rows; quarantine failures, pass clean rows on."""
+    """Check raw flow and level rows; quarantine failures, pass clean rows on unchanged."""
     t = Tables(spark, data_dir)
-    out = out_dir or work_dir(spark, "validate_hydro_source")
-    cols = ["source", "STATION_NUMBER", "Date", "Value", "pub_status"]
-    checked = None
-    for source, df in (("flow", t.hydro_flow), ("level", t.hydro_level)):
-        part = check_hydro_rows(df, t.hydro_stations).select(
-            F.lit(source).alias("source"), "STATION_NUMBER", "Date", "Value", "pub_status",
-            "reasons")
-        checked = part if checked is None else checked.unionByName(part)
-    return _split(checked, out, cols)
+    checked = {source: check_hydro_rows(rows, t.hydro_stations)
+               for source, rows in (("flow", t.hydro_flow), ("level", t.hydro_level))}
+    return _split(checked, out_dir or work_dir(spark, "validate_hydro_source"),
+                  ["STATION_NUMBER", "Date", "Value", "pub_status"])
 
 
 def validate_hydro_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,9 +268,8 @@ def check_climate_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def validate_climate_rows(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> Validation:
     t = Tables(spark, data_dir)
-    out = out_dir or work_dir(spark, "validate_climate_daily")
-    checked = check_climate_rows(t.climate_daily.select(*CLIMATE_DAILY_COLUMNS), t.climate_stations)
-    return _split(checked, out, list(CLIMATE_DAILY_COLUMNS))
+    return _split({"climate": check_climate_rows(t.climate_daily, t.climate_stations)},
+                  out_dir or work_dir(spark, "validate_climate_daily"), list(CLIMATE_DAILY_COLUMNS))
 
 
 def validate_climate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
