@@ -5,7 +5,6 @@ from tributary.functions.expressions import (
     haversine_km,
     month_start,
     nan_to_null,
-    parameter_slug,
     published_flag,
     record_day,
     recode_status,
@@ -18,7 +17,7 @@ from tributary.functions.expressions import (
 )
 
 __all__ = [
-    "blank_to_null", "haversine_km", "month_start", "nan_to_null", "parameter_slug",
+    "blank_to_null", "haversine_km", "month_start", "nan_to_null",
     "published_flag", "record_day", "recode_status", "round_places", "rows_equal",
     "station_id_text", "status_from_end_date", "status_from_last_years", "water_year",
 ]

@@ -57,11 +57,6 @@ def published_flag(flow_status: Column | str, level_status: Column | str) -> Col
     return F.coalesce(_c(flow_status), _c(level_status)).eqNullSafe(F.lit("Published"))
 
 
-def parameter_slug(col: Column | str) -> Column:
-    """A parameter label as a column name: lower case, spaces to underscores."""
-    return F.translate(F.lower(_c(col)), " ", "_")
-
-
 def record_day(col: Column | str) -> Column:
     """The date written in the first ten characters of an ISO datetime text.
 
@@ -123,11 +118,6 @@ def haversine_km(lat1: Column | str, lon1: Column | str,
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def values_equal(left: Column, right: Column) -> Column:
-    """Null-safe equality that never returns null."""
-    return left.eqNullSafe(right)
-
-
 def rows_equal(pairs: Iterable[tuple[Column, Column]]) -> Column:
     """All pairs equal, null equal to null."""
     cond = F.lit(True)

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.expressions import (
-    blank_to_null,
     nan_to_null,
-    parameter_slug,
     published_flag,
     record_day,
 )
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the mapped columns, in mapping order, under their new names."""
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
-
-
-def rename_by_position(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Rename every column by its position, for sources without usable names."""
-    return df.toDF(*names)
-
-
 def merge_measures(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer join of two per-measure tables on ``keys``.
 
@@ -82,11 +70,6 @@ def _slug_text(label: str) -> str:
     return label.lower().replace(" ", "_")
 
 
-def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
-    """The distinct values of the given columns."""
-    return df.select(*cols).distinct()
-
-
 def flatten_station(df: DataFrame, fields: Iterable[str] = ("station_id", "location_name"),
                     struct_col: str = "station") -> DataFrame:
     """Lift fields out of the nested station object and drop the object.
@@ -114,19 +97,6 @@ def stored_observations(records: DataFrame, measure_cols: Iterable[str]) -> Data
           if c not in {"id", "station_id", "location_name", "datetime", *measures}])
 
 
-def normalize_compared(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Missing values to null in the compared columns: NaN for doubles, blanks for text."""
-    exprs = {}
-    for name, kind in kinds.items():
-        if kind == "double":
-            exprs[name] = nan_to_null(name)
-        elif kind == "text":
-            exprs[name] = blank_to_null(name)
-    return df.withColumns(exprs) if exprs else df
-
-
 __all__ = [
-    "select_rename", "rename_by_position", "merge_measures", "hydro_daily",
-    "pivot_parameters", "distinct_keys", "flatten_station", "stored_observations",
-    "normalize_compared", "parameter_slug",
+    "merge_measures", "hydro_daily", "pivot_parameters", "flatten_station", "stored_observations",
 ]

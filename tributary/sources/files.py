@@ -79,10 +79,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, *,
     return raw.select(*selected)
 
 
-def text_schema(names) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names])
-
-
 def stage_per_station(df: DataFrame, stage_root: str, station_col: str,
                       run_date: str) -> None:
     """Write rows to one CSV per station for one run date.
