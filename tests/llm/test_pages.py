@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.llm import main_text, url_filter, web_archive
@@ -104,6 +106,26 @@ def test_names_and_forms_do_not_void_an_article():
     assert main_text.main_text(page) == "\n\n".join(["Flood", *PROSE])
 
 
+def test_comments_go_and_short_sections_stay():
+    comment = f'<div id="comments"><h2>Comments</h2>{paragraphs(*PROSE * 4)}</div>'
+    page = (f'<body><article><h1>Gauges</h1>{paragraphs(*PROSE)}<section id="related-work"><h2>Related work</h2>'
+            f'<p>Others did it before.</p></section><div class="ad">Umbrellas at half price</div>'
+            f'<section id="related"><a href=1>Another story</a></section></article>{comment}</body>')
+    assert main_text.main_text(page) == "\n\n".join(["Gauges", *PROSE, "Related work", "Others did it before."])
+
+
+@pytest.mark.parametrize("page", ["<b>" * 20000, "<p>x<b>" * 20000, "<b>x</i>" * 20000, "<div class=menu>x" * 20000,
+                                  "<!-- " * 20000, "<a " * 20000, "x<" * 20000])
+def test_time_grows_with_the_length_of_a_page(page):
+    def seconds(html):
+        start = time.process_time()
+        main_text.main_text(html)
+        return time.process_time() - start
+
+    # Four times the length; quadratic work would take sixteen times as long.
+    assert min(seconds(page) for _ in range(2)) < 9 * min(seconds(page[:len(page) // 4]) for _ in range(3)) + 0.1
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain text", "<p>", "<div>" * 3000 + "deep", "<article><p>a</article>", "<b>&lt;x"]
     rows = spark.createDataFrame([(i, h, "own", 7) for i, h in enumerate(pages)],

@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
 Every element has a density: its characters per tag, weighted down by links.  Elements
-named like menus, adverts, comments and the like, and forms, are taken out of the page's
-tree unless they read like an article themselves.  The element whose children have the
+named like menus, adverts and the like, and forms, are taken out of the page's tree unless
+they hold the article; reader comments always are.  The element whose children have the
 largest sum of densities holds the article; the least density on its path to the body
 gives the threshold by which further parts of the article are told from their surroundings.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -33,12 +34,16 @@ menubar toolbar""".split())
 DROPPED_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion
 banner cookie cookies consent gdpr notice popup modal overlay newsletter subscribe subscription signup login
 sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager toc footer header masthead topbar
-comment comments commentlist disqus reply replies respond share sharing social related recommended widget
-search skip""".split())
+share sharing social related recommended widget search skip""".split())
+COMMENT_NAMES = set("comment comments commentlist disqus reply replies respond".split())
+#: Names that are given to prose as well; its density decides.
+LOOSE_NAMES = set("header menu share sharing social related recommended widget search skip".split())
+#: Words that say nothing about an element's contents.
+LAYOUT_NAMES = set("""area articles bar block box container content form group inner links list outer panel
+posts section stories wrap wrapper""".split()) | {""}
 #: Elements whose names tell nothing: the whole page, and headings, named for links to their sections.
 UNNAMED = set("body main article h1 h2 h3 h4 h5 h6".split())
-#: Characters from which on density tells prose from notices, and those per tag in prose, headings included.
-PASSAGE = 200
+#: Characters per tag in prose, headings included.
 PROSE = 50
 #: How many times less dense than the threshold a part of the article may be.
 VARIATION = 3
@@ -51,16 +56,29 @@ SHIELDS = set("ul ol dl table article section div main aside body html".split())
 class Element:
     """An element of the page; ``parts`` are its texts and elements in page order."""
 
-    __slots__ = ("tag", "parts", "dropped", "named", "chars", "links", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parts", "dropped", "names", "heading", "chars", "links", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, dropped: bool = False, named: bool = False):
-        self.tag, self.dropped, self.named = tag, dropped, named
+    def __init__(self, tag: str, dropped: bool = False, names: frozenset[str] = frozenset()):
+        self.tag, self.dropped, self.names = tag, dropped, names
         self.parts: list[str | Element] = []
 
     def elements(self) -> Iterator[Element]:
         return (p for p in self.parts if isinstance(p, Element))
 
 
+def _telling_names(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+    """The words in class and id that tell what an element is for, if it is not part of an article."""
+    if tag in UNNAMED or tag != "form" and attrs.keys().isdisjoint(("class", "id", "role")):
+        return frozenset()
+    kinds, ids = (set(re.split(r"[^a-z]+", (attrs.get(k) or "").lower())) for k in ("class", "id"))
+    known = DROPPED_NAMES | COMMENT_NAMES
+    # The id of a section repeats its heading, as in "related-work".
+    if (tag == "section" or "section" in kinds) and not ids <= known | LAYOUT_NAMES:
+        ids = set()
+    form = {"form"} if tag == "form" or attrs.get("role") == "form" else set()
+    return frozenset((kinds | ids) & known | form)
+
+
 class _Tree(HTMLParser):
     """Builds the tree, closing what authors leave open."""
 
@@ -68,24 +86,25 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        #: For each tag, where its open elements stand in ``open``.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if tag in BLOCKS:
-            self._end({"p"}, SHIELDS | {"table"})
+            self._end({"p"}, SHIELDS)
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag], {"ul", "ol", "dl", "table"})
         given = dict(attrs)
-        names = re.split(r"[^a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower())
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         dropped = tag in DROPPED or hidden or (given.get("role") or "").lower() in DROPPED_ROLES
         if tag == "header":
-            dropped = not any(e.tag in ("article", "main") for e in self.open)
-        named = tag == "form" or given.get("role") == "form" or not DROPPED_NAMES.isdisjoint(names)
-        element = Element(tag, dropped, named and tag not in UNNAMED)
+            dropped = not (self.places["article"] or self.places["main"])
+        element = Element(tag, dropped, _telling_names(tag, given))
         self.open[-1].parts.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,13 +112,15 @@ class _Tree(HTMLParser):
         if tag in ("svg", "iframe") or tag not in VOID and tag not in BLOCKS:
             self.handle_endtag(tag)
 
+    def _last(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
     def _end(self, tags: set[str], shields: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in shields:
-                return
+        """Close the innermost open element of ``tags``, unless a shield stands inside it."""
+        last = self._last(tags)
+        if last and last >= self._last(shields):
+            while len(self.open) > last:
+                self.places[self.open.pop().tag].pop()
 
     def handle_endtag(self, tag: str) -> None:
         shields = SHIELDS if tag not in SHIELDS else set()
@@ -109,16 +130,6 @@ class _Tree(HTMLParser):
         self.open[-1].parts.append(data)
 
 
-def _holds_heading(element: Element) -> bool:
-    todo = [element]
-    while todo:
-        at = todo.pop()
-        if at.tag in ("h1", "main"):
-            return True
-        todo.extend(at.elements())
-    return False
-
-
 def _in_order(root: Element, leaves: Callable[[Element], bool]) -> list[Element]:
     """All elements that stay, each before what it contains; the others leave the tree."""
     out, todo = [], [root]
@@ -139,6 +150,7 @@ def _weigh(elements: list[Element]) -> None:
         at.links = at.chars if at.tag == "a" else sum(e.links for e in inner)
         at.tags = sum(e.tags for e in inner) + (at.tag in BLOCKS or at.tag == "a")
         at.link_tags = sum(e.link_tags for e in inner) + (at.tag == "a")
+        at.heading = at.tag in ("h1", "main") or any(e.heading for e in inner)
     whole = elements[0]
     linked = whole.links / max(1, whole.chars)
     for at in elements:
@@ -152,21 +164,19 @@ def _weigh(elements: list[Element]) -> None:
 
 
 def _without_surroundings(elements: list[Element]) -> list[Element]:
-    """The weighed elements without those whose name, density and links all speak against them."""
+    """The weighed elements without those that their names and contents tell from the article."""
     whole = elements[0]
-    marked = any(e.tag in ("h1", "main", "article") for e in elements)
 
     def leaves(element: Element) -> bool:
-        if not element.named or _holds_heading(element):
+        if not element.names or element.heading:
             return False
         prose = element.chars - element.links
-        if prose < PASSAGE and marked:
-            return True
-        # Comments can be longer than the article, so a name gives way only to nearly all of the text.
-        most = prose > (1 if element.tag == "form" else 4) * (whole.chars - whole.links - prose)
-        dense = (prose >= PASSAGE and element.chars >= PROSE * element.tags and 4 * element.links < element.chars
+        rest = whole.chars - whole.links - prose
+        if element.names & COMMENT_NAMES:
+            return rest > 0
+        dense = (element.chars >= PROSE * element.tags and 4 * element.links < element.chars
                  and element.density >= whole.density / VARIATION)
-        return not (most or dense)
+        return prose <= 4 * rest and not (dense and element.names <= LOOSE_NAMES)
 
     return _in_order(whole, leaves)
 
@@ -220,14 +230,18 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks, each on one line, with an empty line between them.
 
     Character references are decoded and white space inside a block becomes one space.
+    Reader comments are left out unless the page holds no other text.
     A null or empty page, or one without an article, gives an empty text.
     """
+    html = html or ""
+    # A tag that the page ends in is no text; the parser would try each "<" in it anew.
+    unfinished = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(html[:unfinished.start()] if unfinished else html)
     tree.close()
     elements = _in_order(tree.root, lambda e: e.dropped)
     _weigh(elements)
-    if any(e.named for e in elements):
+    if any(e.names for e in elements):
         elements = _without_surroundings(elements)
         _weigh(elements)
     if not tree.root.chars:
