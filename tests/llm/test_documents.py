@@ -125,6 +125,21 @@ def test_contained_items_equal_brute_force(spark, odd_docs, no_docs):
     assert [r.doc_id for r in decontamination.contained_items(odd_docs, own).collect()] == [4, 4]
 
 
+def test_a_short_item_does_not_widen_the_search_for_others():
+    rng = np.random.default_rng(4)
+    draw = lambda n: np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+    items = [(i, draw(int(rng.integers(20, 400)))) for i in range(500)] + [(900, draw(1))]
+    index = decontamination.ItemIndex(items, 0.8)
+    for i, found in items[::25] + items[-1:]:
+        # A long document with four fifths of one item, and a few shingles of every other.
+        rest = np.concatenate([rng.choice(s, min(len(s) - 1, 2), replace=False) for _, s in items])
+        part = rng.choice(found, -(-4 * len(found) // 5), replace=False)
+        document = np.unique(np.concatenate([part, rest, draw(5000)]))
+        assert i in [item for item, _, _ in index.search(document)]
+        assert len(index.candidates(part)) == 1
+        assert len(index.candidates(document)) < 250
+
+
 def test_languages_on_held_out_documents(spark, small_dir):
     docs = scan_table(spark, small_dir, "documents")
     rows = language_id.document_languages(spark, small_dir).join(docs.select("doc_id", "lang"), "doc_id")

@@ -1,16 +1,18 @@
 """Benchmark items contained in documents: size-partitioned MinHash containment search.
 
-A document is reduced to those of its shingles that occur in the benchmark at
-all.  What is left is partitioned by size.  For each size partition the number of
-minima is set so that an item contained to the wanted share agrees with the document
-in one of them almost surely; the items that agree are verified by exact
-containment in the document's full shingle set.
+Items are partitioned by the size of their shingle sets.  Each partition has a table of
+its items' minima, with as many for each item as its size calls for.  A minimum is one of
+the item's own shingles, so a document is looked up by its shingles, and how long it is
+makes no difference.  The items found are verified by exact containment in the document's
+full shingle set.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,6 @@ from tributary.sources.tables import scan_table
 
 #: Chance to miss an item contained to just the wanted share.
 MISS = 1e-6
-#: Documents that would need more minima than this are compared with every item instead.
-MAX_MINIMA = 512
 #: Benchmark items, and shingles of them, sent to the executors at once.
 BLOCK_ITEMS = 10_000
 BLOCK_SHINGLES = 2_000_000
@@ -31,47 +31,63 @@ BLOCK_SHINGLES = 2_000_000
 _FOUND = "doc_id long, item_id long, n_shingles long, n_shared long, containment double"
 
 
+class SizePartition(NamedTuple):
+    """Items whose sets are of similar size: their minima in order, and the item of each."""
+
+    smallest: int
+    minima: np.ndarray
+    items: np.ndarray
+
+
 class ItemIndex:
-    """Benchmark items as shingle sets, with the minima that documents are compared with."""
+    """Benchmark items as shingle sets, with a table of minima for each size partition."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], share: float):
         self.ids = [i for i, _ in items]
         self.sets = [s for _, s in items]
         self.share = share
         self.known = np.unique(np.concatenate(self.sets))
-        self.smallest = min(len(s) for s in self.sets)
-        self.seeds = mix(np.arange(1, MAX_MINIMA + 1, dtype=np.uint64))
-        self.minima = np.full((len(items), MAX_MINIMA), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-        for row, found in zip(self.minima, self.sets):
-            row[:] = self._minima(found, MAX_MINIMA)
-
-    def _minima(self, found: np.ndarray, count: int) -> np.ndarray:
-        out = np.full(count, 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-        for low in range(0, len(found), 64):
-            np.minimum(out, mix(found[low:low + 64, None] ^ self.seeds[None, :count]).min(axis=0),
-                       out=out)
-        return out
-
-    def _minima_needed(self, size: int) -> int:
-        """Enough minima for the largest document of the size partition that holds ``size``."""
-        largest = 1 << max(0, size - 1).bit_length()
-        contained = self.share * self.smallest
-        similarity = contained / (largest + self.smallest - contained)
-        return math.ceil(math.log(MISS) / math.log1p(-min(similarity, 0.999999)))
+        by_size = defaultdict(list)
+        for at, found in enumerate(self.sets):
+            by_size[len(found).bit_length()].append(at)
+        self.partitions = [self._partition(by_size[k]) for k in sorted(by_size)]
+
+    def _partition(self, members: list[int]) -> SizePartition:
+        minima = [self._minima(self.sets[at]) for at in members]
+        owners = np.repeat(members, [len(m) for m in minima])
+        flat = np.concatenate(minima)
+        order = np.argsort(flat, kind="stable")
+        return SizePartition(min(len(self.sets[at]) for at in members), flat[order], owners[order])
+
+    def _minima(self, found: np.ndarray) -> np.ndarray:
+        """The shingles with the smallest hashes, enough for a document to hold one of them.
+
+        A document that contains the item lacks at most ``lacking`` of its shingles, so one
+        more than that always suffices.  In a large set, far fewer miss it with chance MISS.
+        """
+        lacking = len(found) - math.ceil(self.share * len(found) - 1e-9)
+        enough = math.ceil(math.log(MISS) / math.log(max(1 - self.share, MISS)))
+        count = min(lacking + 1, enough, len(found))
+        return found[np.argsort(mix(found), kind="stable")[:count]]
+
+    def candidates(self, met: np.ndarray) -> np.ndarray:
+        """The items of which a minimum is among a document's shingles."""
+        out = [np.zeros(0, dtype=np.int64)]
+        for part in self.partitions:
+            if len(met) < self.share * part.smallest:
+                break
+            low, high = (np.searchsorted(part.minima, met, side) for side in ("left", "right"))
+            out.extend(part.items[a:b] for a, b in zip(low[low < high], high[low < high]))
+        return np.unique(np.concatenate(out))
 
     def search(self, found: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Items (id, shingles, shared shingles) contained in a document's shingle set."""
         at = np.searchsorted(self.known, found)
         at[at == len(self.known)] = 0
         met = found[self.known[at] == found]
-        if len(met) < self.share * self.smallest:
+        if not len(met):
             return
-        count = self._minima_needed(len(met))
-        if count > MAX_MINIMA:
-            likely = range(len(self.sets))
-        else:
-            likely = np.flatnonzero((self.minima[:, :count] == self._minima(met, count)).any(axis=1))
-        for i in likely:
+        for i in self.candidates(met):
             item = self.sets[i]
             shared = len(np.intersect1d(item, met, assume_unique=True))
             if shared >= self.share * len(item):
