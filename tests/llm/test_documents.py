@@ -303,6 +303,17 @@ def test_learned_candidates(spark):
     assert got == {0: ["secret"], 1: [], 2: ["spelled_email"], 3: [], 4: ["local_phone"]}
 
 
+def test_secrets_without_their_names(spark):
+    # Made-up credentials, then clean texts.
+    texts = ["aws_secret_access_key=|wJalrXUtnFEMIK7MDENGbPxRfiCYzKfQpLmNoRst|", "password=|qwmzhtrplkvnbxgfdsay|",
+             "api_key = |QWMZHTRPLKVNBXGFDSAY|", "DB_TOKEN=|0123456789abcdef0123456789abcdef| next",
+             "secret phone |123-456-7890|", "the internationalization of well-established standards",
+             "max_connection_count=unlimited", "He said: institutionalisation", "====================", "a=b=c==d"]
+    docs = spark.createDataFrame([(i, t.replace("|", "")) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {i: [(t.index("|"), t.rindex("|") - 1)] if "|" in t else [] for i, t in enumerate(texts)}
+
+
 def test_long_runs_are_read_once(spark):
     docs = spark.createDataFrame([(1, "a" * 300_000 + " " + "7" * 300_000 + "a." * 100_000)],
                                  "doc_id long, text string")

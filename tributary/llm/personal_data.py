@@ -28,7 +28,9 @@ PATTERNS = {
 }
 #: Generators of candidates: wide nets, most of whose catch may be harmless.
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+",
+    # In name=value the value alone; a plain word only where a sign or quote announces it.
+    "secret": r"(?<![A-Za-z0-9+/_-])(?:(?<=[=:\"'] ?)|(?![A-Za-z][a-z]*+(?![A-Za-z0-9+/_-])))"
+              r"[A-Za-z0-9+/_-]{12,}+(?:={1,2}(?![A-Za-z0-9+/_=-])|(?!=[A-Za-z0-9+/_-]))",
     "local_phone": r"(?<![0-9+])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
     "account": r"(?<![A-Za-z0-9])(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?"
                r"|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![A-Za-z0-9])",
@@ -37,7 +39,7 @@ CANDIDATES = {
 }
 #: What a text must hold for a pattern to be tried at all.
 NEEDS = {"email": "@", "phone": r"\+[0-9]", "spelled_email": r"(?i)\bdot\b",
-         "secret": "[A-Za-z0-9+/_=-]{12}"}
+         "secret": CANDIDATES["secret"]}
 CONTEXT = 24
 CUES = {
     "secret": r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credential|bearer)",
@@ -131,15 +133,17 @@ def _examples(seed: int = 7, rounds: int = 40) -> list[tuple[str, str, int]]:
     mixed = small + small.upper() + digits
     out = []
     for _ in range(rounds):
-        key = rng.choice(["token", "secret", "password", "api_key", "access key", "Bearer"])
-        sign = rng.choice([" = \"", ": ", "=", " '"])
+        key = rng.choice(["token", "secret", "password", "api_key", "access key", "Bearer", "aws_secret_access_key"])
+        sign = rng.choice([" = \"", ": ", "=", " '", " = "])
         local = f"{draw(digits, 3)}-{draw(digits, 3)}-{draw(digits, 4)}"
         word = draw(small, rng.randint(12, 30))
         out += [
             ("secret", f"{key}{sign}{draw('0123456789abcdef', rng.choice([32, 40, 64]))}", 1),
             ("secret", f"{key}{sign}{draw(mixed, rng.randint(16, 48))}", 1),
-            ("secret", f"the {word} of", 0), ("secret", f"a {word[:7]}-{word[7:]} one", 0),
-            ("secret", f"The {word.upper()} of", 0), ("secret", f"{key} {word} and", 0),
+            ("secret", f"{key}{rng.choice(['=', ' = ', ': '])}{rng.choice([word, word.upper()])}", 1),
+            ("secret", f"{rng.choice(['name', 'title', 'see', 'He said'])}{sign}{word}", 0),
+            ("secret", f"a {word[:7]}-{word[7:]} one", 0),
+            ("secret", f"The {word.upper()} of", 0), ("secret", f"{key} {word[:6]}-{word[6:]} and", 0),
             ("secret", f"and {draw(digits, rng.randint(12, 20))} in", 0),
             ("secret", f"see {word[:6]}/{word[6:]}/{draw(digits, 4)} for", 0),
             ("secret", "so " + rng.choice("-=_") * rng.randint(12, 60), 0),
@@ -166,7 +170,8 @@ def learn_candidates(spark: SparkSession) -> tuple[list, dict[str, float]]:
     spans = rows.select("i", "kind", "label", "text", F.explode(kinds).alias("span"))
     found = sorted(spans.select("i", "kind", "label", _features(F.col("text"), F.col("span"))).collect())
     x, y = np.array([r[3] for r in found]), np.array([r[2] for r in found], dtype=float)
-    kind, fold = np.array([r[1] for r in found]), np.array([r[0] // 18 % 2 for r in found])
+    a_round = len(_examples(rounds=1))
+    kind, fold = np.array([r[1] for r in found]), np.array([r[0] // a_round % 2 for r in found])
     trees = fit_trees(x[fold == 0], y[fold == 0])
     scores = score_rows(trees, x)
     return trees, {k: calibrated_threshold(*(v[(fold == 1) & (kind == k)] for v in (scores, y)))
@@ -177,13 +182,22 @@ def _overlaps(one: Column, other: Column) -> Column:
     return (one["start"] < other["end"]) & (other["start"] < one["end"])
 
 
+def _gives_way(one: Column, other: Column) -> Column:
+    """Whether a scored candidate lies inside a longer one, or is the less certain of two equal spans."""
+    a, b = one["span"], other["span"]
+    inside = (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+    equal = (b["start"] == a["start"]) & (a["end"] == b["end"])
+    surer = F.struct(other["margin"], b["rank"]) > F.struct(one["margin"], a["rank"])
+    return inside & (~equal | surer)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``spans`` to ``docs`` (text, ...): arrays of (start, rank, kind, end, found).
 
     ``base`` holds the e-mail addresses, IP addresses, card and phone numbers that the fixed
     patterns find; ``spans`` adds the candidates that the trees select and that meet no
-    base span nor an earlier candidate of the same start.  Both are in order of start, then kind.  A null or
-    empty text has no spans.  Columns of these two names are replaced, all others kept.
+    base span.  Of two candidates, one inside the other, the longer stays, and of two equal ones that with
+    the higher score.  Both columns are in order of start, then kind.  A null or empty text has no spans.  Columns of these two names are replaced, all others kept.
     """
     trees, thresholds = learn_candidates(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -192,9 +206,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     free = F.filter(nets, lambda c: ~F.exists("base", lambda b: _overlaps(b, c)))
     weighed = F.transform(free, lambda c: F.struct(c.alias("span"), _features(text, c).alias("x")))
     least = F.create_map(*[F.lit(v) for pair in thresholds.items() for v in pair])
-    chosen = F.filter(weighed, lambda c: score_column(trees, lambda i: c["x"][i]) >= least[c["span"]["kind"]])
-    docs = docs.withColumn("spans", F.transform(chosen, lambda c: c["span"]))
-    return docs.withColumn("spans", F.sort_array(F.concat("base", "spans")))
+    scored = F.transform(weighed, lambda c: F.struct(c["span"].alias("span"), (
+        score_column(trees, lambda i: c["x"][i]) - least[c["span"]["kind"]]).alias("margin")))
+    docs = docs.withColumn("spans", F.filter(scored, lambda c: c["margin"] >= 0))
+    kept = F.filter("spans", lambda c: ~F.exists("spans", lambda o: _gives_way(c, o)))
+    return docs.withColumn("spans", F.sort_array(F.concat("base", F.transform(kept, lambda c: c["span"]))))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
