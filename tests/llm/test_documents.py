@@ -199,6 +199,18 @@ def test_likeness_follows_what_texts_share():
     assert like[0] == 1 and like[1] > 0.9 and like[2] > 0.85 and 0.4 < like[3] < 0.6 and like[4] < 0.05
 
 
+@pytest.mark.parametrize("size", [40, 60, 100, 200, 1000])
+def test_likeness_of_texts_that_share_half(size):
+    rng = random.Random(size)
+    draw = lambda: "".join(rng.choice("abcdefgh ") for _ in range(size))
+    for _ in range(20):
+        one, other = draw(), draw()
+        kept, *changed = map(fingerprints.fingerprint, (
+            one, one[:size // 2] + other[size // 2:], other[:size // 2] + one[size // 2:], other))
+        start, end, none = (fingerprints.likeness(kept, c) for c in changed)
+        assert 0.4 <= start <= 0.6 and 0.4 <= end <= 0.6 and none <= 0.1
+
+
 def test_likeness_of_near_copies_does_not_fall_with_length():
     rng = random.Random(5)
     # Made-up words, the short ones as common as in prose.

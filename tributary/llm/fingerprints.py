@@ -31,6 +31,11 @@ WINDOW = 12
 SPACING = 8
 #: Chunks between cuts that must be equal in a row: single ones are often mere common words.
 ROW = 4
+#: Near either end of a text, spans from that end are kept in steps, since a short text has few cuts.
+EDGE = 128
+EDGE_STEP = 4
+#: Ranges of documents in order, one to a task, hold about so many bytes of text.
+RANGE_BYTES = 32 << 20
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 _EDITED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
@@ -45,13 +50,18 @@ def _reduce(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def _powers(base: int, doublings: int) -> np.ndarray:
+def _remembered_powers(base: int, doublings: int) -> np.ndarray:
     out = np.ones(1, dtype=np.int64)
     for k in range(doublings):
         out = np.concatenate([out, _reduce(out * pow(base, 1 << k, PRIME))])
     return out
 
 
+def _powers(base: int, doublings: int) -> np.ndarray:
+    """The first 2 ** doublings powers; those for very long texts are not kept."""
+    return (_remembered_powers if doublings <= 20 else _remembered_powers.__wrapped__)(base, doublings)
+
+
 def prefix_hashes(points: np.ndarray, base: int) -> np.ndarray:
     """Sums of code point times power of the base over every prefix, modulo the prime."""
     powers = _powers(base, len(points).bit_length())[:len(points)]
@@ -79,7 +89,7 @@ def _steps(at: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(text: str) -> str:
-    """The text's length, its hashes, and its cuts with their prefix hashes."""
+    """The text's length, its hashes, its cuts with their prefix hashes, and hashes from both ends."""
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
     n = len(points)
     prefix = prefix_hashes(points, BASES[0])
@@ -88,14 +98,19 @@ def fingerprint(text: str) -> str:
     drawn = spans(prefix[:len(places)], places, prefix[WINDOW:WINDOW + len(places)], BASES[0])
     at = places[_reduce(drawn * BASES[1]) % SPACING == 0] + WINDOW
     kept = prefix[at].astype("<u4").tobytes() + _steps(at).tobytes()
-    return f"{n}:{len(at)}:{whole[0]:08x}{whole[1]:08x}:{base64.b64encode(kept).decode()}"
+    near = np.arange(EDGE_STEP, min(n, EDGE) + 1, EDGE_STEP)
+    edges = np.concatenate([prefix[near], spans(prefix[n - near], n - near, prefix[-1:], BASES[0])]).astype("<u4")
+    coded = ":".join(base64.b64encode(part).decode() for part in (kept, edges.tobytes()))
+    return f"{n}:{len(at)}:{whole[0]:08x}{whole[1]:08x}:{coded}"
 
 
 class _Cuts:
     """The cuts of a fingerprint, with the ends of the text, and the chunks between them."""
 
     def __init__(self, kept: str):
-        n, count, whole, coded = kept.split(":")
+        n, count, whole, coded, edges = kept.split(":")
+        #: Hashes of ever longer spans from the start, and from the end.
+        self.edges = np.frombuffer(base64.b64decode(edges), "<u4").reshape(2, -1)
         raw = base64.b64decode(coded)
         steps = np.frombuffer(raw, dtype=np.uint8, offset=4 * int(count))
         at = np.cumsum(steps, dtype=np.int64)[steps < 255]
@@ -110,9 +125,8 @@ class _Cuts:
     def span(self, i: int, k: int) -> tuple[int, int]:
         """Length and hash of the k chunks from the i-th on."""
         begin = int(self.at[i])
-        inverse = _powers(pow(BASES[0], -1, PRIME), begin.bit_length())[begin]
         return (int(self.at[i + k]) - begin,
-                (int(self.prefix[i + k]) - int(self.prefix[i])) * int(inverse) % PRIME)
+                (int(self.prefix[i + k]) - int(self.prefix[i])) * pow(BASES[0], -begin, PRIME) % PRIME)
 
 
 def _extension(a: _Cuts, i: int, b: _Cuts, j: int) -> int:
@@ -127,6 +141,13 @@ def _extension(a: _Cuts, i: int, b: _Cuts, j: int) -> int:
     return low
 
 
+def _common_edge(a: _Cuts, b: _Cuts, side: int) -> int:
+    """How many code points, in steps, are equal from the start (0) or the end (1) of both texts on."""
+    size = min(a.edges.shape[1], b.edges.shape[1])
+    differing = np.flatnonzero(a.edges[side, :size] != b.edges[side, :size])
+    return EDGE_STEP * int(differing[0] if len(differing) else size)
+
+
 def likeness(one: str, other: str) -> float:
     """The share of two texts that they have in common, by their fingerprints: 0 to 1.
 
@@ -138,9 +159,15 @@ def likeness(one: str, other: str) -> float:
     where: dict[int, list[int]] = {}
     for j in reversed(range(b.count)):
         where.setdefault(b.rows[j], []).append(j)
-    free = np.ones(b.count, dtype=bool)
-    shared = i = 0
-    while i < a.count:
+    # What both texts begin or end with is shared however short it is; the chunks between are matched.
+    sizes = int(a.at[-1]), int(b.at[-1])
+    head = _common_edge(a, b, 0)
+    if a.span(0, 1) == b.span(0, 1):
+        head = max(head, int(a.at[_extension(a, 0, b, 0)]))
+    tail = min(_common_edge(a, b, 1), min(sizes) - head)
+    free = (b.at[:-1] >= head) & (b.at[1:] <= sizes[1] - tail)
+    shared, i = head + tail, int(np.searchsorted(a.at, head))
+    while i < a.count and a.at[i] < sizes[0] - tail:
         found = where.get(a.rows[i])
         while found and not free[found[-1]]:
             found.pop()
@@ -151,15 +178,16 @@ def likeness(one: str, other: str) -> float:
         run = free[j:j + _extension(a, i, b, j)]
         taken = len(run) if run.all() else int(run.argmin())
         run[:taken] = False
-        shared += int(a.at[i + taken] - a.at[i])
+        shared += min(int(a.at[i + taken]), sizes[0] - tail) - int(a.at[i])
         i += taken
-    return 2 * shared / max(1, int(a.at[-1] + b.at[-1]))
+    return min(1.0, 2 * shared / max(1, sum(sizes)))
 
 
 def with_successor(docs: DataFrame) -> DataFrame:
     """Deal ``docs`` (doc_id, text) so that each row is followed by the next by doc_id.
 
-    The ids are cut into ranges, one for each shuffle partition, at ids that occur.
+    The ids are cut into ranges at ids that occur, each a task of its own: as many as
+    there are shuffle partitions, or more where the texts' size calls for it.
     A range's rows stand together in order, and the first row of the next range
     follows them with ``guest`` set; the first range follows the last.  Rows without
     doc_id come first; rows of one doc_id are in the order of their texts.
@@ -167,7 +195,8 @@ def with_successor(docs: DataFrame) -> DataFrame:
     lowest = -(1 << 63)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(lowest)).alias("place"))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     steps = [k / ranges for k in range(1, ranges)] or [0.5]
     least, inner = docs.agg(F.min("place"), F.percentile_approx("place", steps, 20 * ranges)).first()
     firsts = np.array(sorted({least, *(inner or [])} - {None}), dtype=np.int64)
@@ -180,7 +209,7 @@ def with_successor(docs: DataFrame) -> DataFrame:
                           for o, first in zip(own.tolist(), leads)])
 
     return (docs.select("*", F.posexplode(ranges_of("place")).alias("guest", "range"))
-            .repartition(ranges, "range").sortWithinPartitions("range", "guest", "place", "text")
+            .repartitionById(len(firsts) or 1, F.col("range")).sortWithinPartitions("range", "guest", "place", "text")
             .select("doc_id", "text", (F.col("guest") == 1).alias("guest"), "range"))
 
 
