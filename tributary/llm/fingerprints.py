@@ -25,6 +25,7 @@ from tributary.sources.tables import scan_table
 
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_664_525_017)
+INVERSE = pow(BASES[0], -1, PRIME)
 #: Code points that decide whether a cut follows them.
 WINDOW = 12
 #: One place in so many is a cut.
@@ -62,11 +63,14 @@ def _powers(base: int, doublings: int) -> np.ndarray:
     return (_remembered_powers if doublings <= 20 else _remembered_powers.__wrapped__)(base, doublings)
 
 
+def _terms(points: np.ndarray, base: int) -> np.ndarray:
+    return _reduce(points * _powers(base, len(points).bit_length())[:len(points)])
+
+
 def prefix_hashes(points: np.ndarray, base: int) -> np.ndarray:
     """Sums of code point times power of the base over every prefix, modulo the prime."""
-    powers = _powers(base, len(points).bit_length())[:len(points)]
     out = np.zeros(len(points) + 1, dtype=np.int64)
-    np.cumsum(_reduce(points * powers), out=out[1:])
+    np.cumsum(_terms(points, base), out=out[1:])
     return _reduce(out)
 
 
@@ -93,7 +97,7 @@ def fingerprint(text: str) -> str:
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
     n = len(points)
     prefix = prefix_hashes(points, BASES[0])
-    whole = [int(prefix[-1]), int(prefix_hashes(points, BASES[1])[-1])]
+    whole = [int(prefix[-1]), int(_terms(points, BASES[1]).sum()) % PRIME]
     places = np.arange(max(0, n - WINDOW), dtype=np.int64)
     drawn = spans(prefix[:len(places)], places, prefix[WINDOW:WINDOW + len(places)], BASES[0])
     at = places[_reduce(drawn * BASES[1]) % SPACING == 0] + WINDOW
@@ -126,7 +130,13 @@ class _Cuts:
         """Length and hash of the k chunks from the i-th on."""
         begin = int(self.at[i])
         return (int(self.at[i + k]) - begin,
-                (int(self.prefix[i + k]) - int(self.prefix[i])) * pow(BASES[0], -begin, PRIME) % PRIME)
+                (int(self.prefix[i + k]) - int(self.prefix[i])) * pow(INVERSE, begin, PRIME) % PRIME)
+
+
+@lru_cache(maxsize=4)
+def _cuts(kept: str) -> _Cuts:
+    """The cuts of a fingerprint; in a row of documents each is compared several times."""
+    return _Cuts(kept)
 
 
 def _extension(a: _Cuts, i: int, b: _Cuts, j: int) -> int:
@@ -155,7 +165,7 @@ def likeness(one: str, other: str) -> float:
     """
     if one == other:
         return 1.0
-    a, b = _Cuts(one), _Cuts(other)
+    a, b = _cuts(one), _cuts(other)
     where: dict[int, list[int]] = {}
     for j in reversed(range(b.count)):
         where.setdefault(b.rows[j], []).append(j)
