@@ -83,6 +83,14 @@ def test_source_divergence_of_odd_rows(spark, monkeypatch):
     assert source_divergence.source_divergence(docs.limit(0)).isEmpty()
 
 
+def test_words_of_one_letter_are_counted_in_every_document(spark):
+    docs = spark.range(150).coalesce(1).select(
+        F.lit("en").alias("lang"), F.concat(F.lit("s"), F.col("id") % 2).alias("source"), F.lit("a b c a").alias("text"))
+    found = source_divergence.word_counts(docs).collect()
+    assert {tuple(r) for r in found} == {
+        ("en", source, word, 75 * times, 75) for source in ("s0", "s1") for word, times in (("a", 2), ("b", 1), ("c", 1))}
+
+
 def test_whole_shares_stay_exact_for_large_counts():
     counts, total, words = [0, 7, 10 ** 12 + 3, 9 * 10 ** 12], 3 * 10 ** 13 + 11, 10 ** 7
     exact = [1 + 10 ** 9 * (c + 2) // (total + 2 * words) for c in counts]

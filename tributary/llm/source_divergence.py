@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.shingles import mix, slices, text_bytes, word_hashes, word_spans
+from tributary.llm.shingles import slices, text_bytes, word_hashes, word_spans
 from tributary.llm.staging import stored
 from tributary.sources.tables import scan_table
 
@@ -62,9 +62,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
             starts, ends = word_spans(data, offsets)
             words = word_hashes(data, starts, ends)
             doc = np.searchsorted(offsets, starts, "right") - 1
-            _, first, count = np.unique(words + mix(doc.astype(np.uint64) + np.uint64(1)),
-                                        return_index=True, return_counts=True)
-            keys = words[first] + mix(code[doc[first]].astype(np.uint64) + np.uint64(1))
+            # Pairs are told apart by whole numbers: sums of hashes are equal for some short words.
+            word = np.unique(words, return_inverse=True)[1]
+            _, first, count = np.unique(word * len(part) + doc, return_index=True, return_counts=True)
+            keys = word[first] * (len(langs.dictionary) * len(sources.dictionary)) + code[doc[first]]
             _, one, which = np.unique(keys, return_index=True, return_inverse=True)
             at = first[one]
             lang, source = (part.column(c).take(pa.array(doc[at])) for c in ("lang", "source"))
