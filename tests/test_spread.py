@@ -11,6 +11,7 @@ from tributary.sources.tables import scan_table
 
 @pytest.mark.parametrize("job, tables", [
     (hydrology.flow_level_correlation, ["hydro_flow"]),
+    (hydrology.rating_curve_fit, ["hydro_level"]),
 ])
 def test_tasks_grow_with_the_rows(spark, tiny_dir, monkeypatch, capsys, job, tables):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
