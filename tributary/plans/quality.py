@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tributary.feeds import CLIMATE_DAILY_COLUMNS
 from tributary.functions.expressions import nan_to_null, station_id_text
+from tributary.operators.spread import spread_by
 from tributary.plans.gather import climate_history, hydro_history, sensor_history
 from tributary.plans.params import DateWindow, latest_date
 from tributary.plans.prepare import prepared_climate, prepared_hydro, prepared_sensor
@@ -299,7 +300,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("_metadata.row_index").alias("_pos"))
         w = (Window.partitionBy("station_id").orderBy("_file", "_pos")
              .rowsBetween(Window.unboundedPreceding, -1))
-        seen = rows.withColumn("latest_before", F.max("day").over(w))
+        seen = spread_by(rows, "station_id").withColumn("latest_before", F.max("day").over(w))
         late = seen.where(F.col("day") < F.col("latest_before")).select(
             F.lit(source).alias("source"), "station_id", "day", "latest_before",
             F.datediff("latest_before", "day").alias("days_late"))
