@@ -13,6 +13,7 @@ from tributary.sources.tables import scan_table
     (hydrology.flow_level_correlation, ["hydro_flow"]),
     (hydrology.rating_curve_fit, ["hydro_level"]),
     (quality.late_arrivals, ["hydro_flow", "hydro_level", "sensor_daily", "climate_daily"]),
+    (quality.conflicting_source_readings, ["hydro_flow", "hydro_level"]),
 ])
 def test_tasks_grow_with_the_rows(spark, tiny_dir, monkeypatch, capsys, job, tables):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)

@@ -86,7 +86,7 @@ def conflicting_source_readings(spark: SparkSession, data_dir: str) -> DataFrame
     t = Tables(spark, data_dir)
     out = None
     for source, df in (("flow", t.hydro_flow), ("level", t.hydro_level)):
-        grouped = df.groupBy("STATION_NUMBER", "Date").agg(
+        grouped = spread_by(df, "STATION_NUMBER", "Date").groupBy("STATION_NUMBER", "Date").agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(_pair_key()).alias("variants"),
             F.min(nan_to_null("Value")).alias("min_value"),
