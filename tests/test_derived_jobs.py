@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tributary.operators.spatial import nearest, pairs_within
+from tributary.operators.spatial import chord_for, nearest, pairs_within, with_cell, with_cells_in_reach
 from tributary.plans import climate, hydrology, quality, store_audit
 from tributary.plans.hydrology import daily_values
 from tributary.sources.tables import Tables
@@ -175,3 +175,17 @@ def test_clean_rows_are_source_rows_with_all_columns(spark, odd_dir):
         failed = found.failures.where(f"source = '{source}'").select(*key).distinct()
         assert rows.exceptAll(clean).select(*key).distinct().exceptAll(failed).isEmpty()
         assert rows.count() == clean.count() + rows.exceptAll(clean).count()
+
+
+def test_points_in_reach_meet_in_the_cell_of_one_of_them(spark):
+    rng = np.random.default_rng(3)
+    lat, lon = rng.uniform(-90, 90, 400), rng.uniform(-180, 180, 400)
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))],
+                                   "id int, lat double, lon double")
+    reach = chord_for(900.0)
+    sent = with_cells_in_reach(points, "lat", "lon", 3 * reach, reach).select("cell", F.col("id").alias("other"))
+    met = {tuple(r) for r in with_cell(points, "lat", "lon", 3 * reach).join(sent, "cell").select("id", "other").collect()}
+    near = pairs_within(points.toDF("a", "a_lat", "a_lon"), points.toDF("b", "b_lat", "b_lon"), 899.9,
+                        left_cols=("a_lat", "a_lon"), right_cols=("b_lat", "b_lon"))
+    near = {(r["a"], r["b"]) for r in near.collect()}
+    assert len(near) > 400 and near <= met and sent.count() < 5 * 400

@@ -55,6 +55,15 @@ def with_neighbour_cells(df: DataFrame, lat: str, lon: str, cell: float,
     return df.withColumn(name, F.explode(cells))
 
 
+def with_cells_in_reach(df: DataFrame, lat: str, lon: str, cell: float, reach: float,
+                        name: str = "cell") -> DataFrame:
+    """One row per point and each cell that has points at most ``reach`` away (and a few more)."""
+    for axis, at in zip("ijk", _xyz(lat, lon)):
+        df = df.withColumn(f"_{axis}", F.explode(F.sequence(
+            *[F.floor((at + way * reach) / F.lit(float(cell))).cast("int") for way in (-1, 1)])))
+    return df.withColumn(name, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in "ijk"])).drop("_i", "_j", "_k")
+
+
 def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, *,
                  left_cols: tuple[str, str], right_cols: tuple[str, str]) -> DataFrame:
     """All (left, right) pairs at most ``radius_km`` apart, with ``distance_km``.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.expressions import month_start, nan_to_null
+from tributary.functions.expressions import EARTH_RADIUS_KM, month_start, nan_to_null
 from tributary.operators.dedupe import one_copy_per_key
-from tributary.operators.spatial import nearest, pairs_within
+from tributary.operators.spatial import chord_for, nearest, with_cell, with_cells_in_reach
 from tributary.plans.climate import DAY, STATION, distinct_rows
 from tributary.plans.geo import climate_points
 from tributary.plans.hydrology import STATION as GAUGE
@@ -23,6 +26,10 @@ LARGEST_DEVIATION = 10.01
 #: Rain gauges up to this distance count for a catchment, weighted by the inverse square of it.
 RAIN_RADIUS_KM = 100.0
 NEAREST_KM = 1.0
+#: Gauges are grouped in cells this many radii wide; wider ones copy less rain and weigh more pairs.
+CELL_REACHES = 3
+#: Pairs of a gauge and a station whose distance is held at once.
+PAIRS_AT_ONCE = 1 << 21
 
 
 def mean_per_day(daily: DataFrame, measure: str, name: str) -> DataFrame:
@@ -68,34 +75,75 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
         (F.abs(deviation) > LARGEST_DEVIATION).alias("suspect"))
 
 
-def gauge_rain(t: Tables, gauges: DataFrame) -> DataFrame:
-    """Daily precipitation at each gauge, from the climate stations within 100 km that report.
-
-    ``gauges`` holds STATION_NUMBER, g_lat and g_lon.
-    """
-    stations = one_copy_per_key(climate_points(t), ["climate_station_id"]).withColumnRenamed(
-        "climate_station_id", STATION)
-    pairs = pairs_within(gauges, stations, RAIN_RADIUS_KM, left_cols=("g_lat", "g_lon"), right_cols=("c_lat", "c_lon"))
-    weight = 1 / F.pow(F.greatest("distance_km", F.lit(NEAREST_KM)), F.lit(2))
-    rain = mean_per_day(t.climate_daily, "total_precip", "precip")
-    return pairs.select(GAUGE, STATION, weight.alias("weight")).join(rain, STATION).groupBy(
-        GAUGE, F.col(DAY).alias("Date")).agg(
-        (F.sum(F.col("weight") * F.col("precip")) / F.sum("weight")).alias("precip"))
+def _unit_points(rows: pa.Table) -> np.ndarray:
+    """The points of ``lat`` and ``lon`` on the unit sphere, one per row."""
+    lat, lon = (np.radians(rows[c].to_numpy()) for c in ("lat", "lon"))
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _by_day(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each row by day of the month, 0 where it has none, and whether it has one."""
+    days, values = (rows[c].combine_chunks() for c in ("days", "values"))
+    at = pc.list_parent_indices(days).to_numpy(), pc.list_flatten(days).to_numpy() - 1
+    amount, known = np.zeros((len(rows), 31)), np.zeros((len(rows), 31))
+    amount[at], known[at] = pc.list_flatten(values).to_numpy(), 1
+    return amount, known
+
+
+def _month_of_cell(key: tuple, gauges: pa.Table, stations: pa.Table) -> pa.Table:
+    """Monthly sums of the gauges of one cell, with the rain of the stations in and around it."""
+    days, runoff_mm, precip_mm = (np.zeros(len(gauges)) for _ in range(3))
+    if len(gauges) and len(stations):
+        runoff, reported = _by_day(gauges)
+        rain = np.hstack(_by_day(stations))
+        here, there = _unit_points(gauges), _unit_points(stations)
+        step = max(1, PAIRS_AT_ONCE // len(stations))
+        for low in range(0, len(gauges), step):
+            part = slice(low, low + step)
+            chord = np.sqrt(sum((here[part, None, k] - there[None, :, k]) ** 2 for k in range(3)))
+            near = np.nonzero(chord <= 1.001 * chord_for(RAIN_RADIUS_KM))
+            km = 2 * EARTH_RADIUS_KM * np.arcsin(chord[near] / 2)
+            weight = np.zeros_like(chord)
+            weight[near] = np.where(km <= RAIN_RADIUS_KM, 1 / np.maximum(km, NEAREST_KM) ** 2, 0)
+            amount, total = np.hsplit(weight @ rain, 2)
+            both = (total > 0) & (reported[part] > 0)
+            days[part] = both.sum(axis=1)
+            runoff_mm[part] = np.where(both, runoff[part], 0).sum(axis=1)
+            precip_mm[part] = np.divide(amount, total, out=np.zeros_like(total), where=both).sum(axis=1)
+    rows = pa.table({GAUGE: gauges[GAUGE], "month": gauges["month"], "days": pa.array(days.astype(np.int64)),
+                     "runoff_mm": pa.array(runoff_mm), "precip_mm": pa.array(precip_mm)})
+    return rows.filter(pc.greater(rows["days"], 0))
+
+
+def _months(daily: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """One row per station and month: the days that have a value, and their values."""
+    return daily.groupBy(key, month_start(day).alias("month")).agg(
+        F.collect_list(F.dayofmonth(day).cast("byte")).alias("days"), F.collect_list(value).alias("values"))
 
 
 def monthly_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runoff depth of each gauged catchment per month against the precipitation around its gauge.
 
-    Only days with both count.  Gauges without a position or a drainage area are left out.
+    The rain of a day at a gauge comes from all climate stations within 100 km that report.  Only
+    days with both count.  Gauges without a position or a drainage area are left out.  Stations
+    are sent to the cells of the gauges they may count for, a month at a time, and weighted
+    there: pairs of gauges and stations, which grow with the square of their density, are never stored.
     """
     t = Tables(spark, data_dir)
     catalog = t.hydro_stations.select(
-        GAUGE, nan_to_null("LATITUDE").alias("g_lat"), nan_to_null("LONGITUDE").alias("g_lon"),
+        GAUGE, nan_to_null("LATITUDE").alias("lat"), nan_to_null("LONGITUDE").alias("lon"),
         nan_to_null("DRAINAGE_AREA_GROSS").alias("area")).where("area > 0").dropna()
-    gauges = one_copy_per_key(catalog, [GAUGE])
+    reach = chord_for(RAIN_RADIUS_KM)
+    gauges = with_cell(one_copy_per_key(catalog, [GAUGE]), "lat", "lon", CELL_REACHES * reach)
     runoff = daily_values(t.hydro_flow, "flow").join(gauges.select(GAUGE, "area"), GAUGE).select(
         GAUGE, "Date", (F.col("flow") * 86.4 / F.col("area")).alias("runoff"))
-    both = runoff.join(gauge_rain(t, gauges.drop("area")), [GAUGE, "Date"])
-    sums = both.groupBy(GAUGE, month_start("Date").alias("month")).agg(
-        F.count("*").alias("days"), F.sum("runoff").alias("runoff_mm"), F.sum("precip").alias("precip_mm"))
+    measured = _months(runoff, GAUGE, "Date", "runoff").join(gauges.drop("area"), GAUGE)
+
+    stations = one_copy_per_key(climate_points(t), ["climate_station_id"]).toDF(STATION, "lat", "lon")
+    around = with_cells_in_reach(stations, "lat", "lon", CELL_REACHES * reach, 1.001 * reach).join(
+        gauges.select("cell").distinct(), "cell", "left_semi")
+    rain = _months(mean_per_day(t.climate_daily, "total_precip", "precip"), STATION, DAY, "precip").join(
+        around, STATION)
+    sums = measured.groupBy("cell", "month").cogroup(rain.groupBy("cell", "month")).applyInArrow(
+        _month_of_cell, f"{GAUGE} string, month date, days long, runoff_mm double, precip_mm double")
     return sums.withColumn("ratio", F.when(F.col("precip_mm") != 0, F.col("runoff_mm") / F.col("precip_mm")))
