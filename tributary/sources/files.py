@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tributary.sources.small_files import write_file_per_key
+
 # Header line, RFC 4180 quoting, and text kept exactly: Spark trims leading and
 # trailing spaces of unquoted values unless told not to.
 CSV_OPTIONS = {
@@ -90,14 +92,13 @@ def stage_per_station(df: DataFrame, stage_root: str, station_col: str,
     dates are untouched.  Stations without rows get no file.
     """
     day = str(run_date)[:10]
-    named = df.withColumn(
-        "file_name", F.concat(F.col(station_col), F.lit(f"_{day}.csv")))
-    (named.repartition("file_name")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("file_name")
-     .options(**CSV_OPTIONS)
-     .csv(f"{stage_root.rstrip('/')}/run_date={day}"))
+    folder = f"{stage_root.rstrip('/')}/run_date={day}"
+    lines = df.select(F.concat(F.col(station_col), F.lit(f"_{day}.csv")).alias("file_name"),
+                      F.to_csv(F.struct(*df.columns), CSV_OPTIONS).alias("line"))
+    # Writing no rows takes away what the run date had.
+    (lines.limit(0).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("file_name").csv(folder))
+    write_file_per_key(lines, folder, "csv", header=",".join(df.columns) + "\n")
 
 
 def read_staged(spark: SparkSession, stage_root: str, schema: StructType,
