@@ -21,6 +21,7 @@ from tributary.operators.ids import append_sequential_ids, next_id
 from tributary.plans.observations import staged_columns
 from tributary.session import work_dir
 from tributary.sources.files import CSV_OPTIONS, path_missing
+from tributary.sources.small_files import list_files_per_key, read_files
 from tributary.sources.store import SnapshotStore, in_months, months_between, record_month, run_key
 
 SPARK_TYPES = {"double": "double", "text": "string", "boolean": "boolean"}
@@ -75,25 +76,15 @@ def staged_as_records(rows: DataFrame, spec: FeedSpec, keep: list[str]) -> DataF
     return rows.select(*keep, *cols)
 
 
-def waiting_files(spark: SparkSession, stage_root: str, feed: str, ledger: DataFrame) -> DataFrame | None:
+def waiting_files(spark: SparkSession, stage_root: str, feed: str, ledger: DataFrame) -> DataFrame:
     """The staged files of a feed that no ledger entry calls loaded as they are now.
 
-    Only the folder is listed; no file is opened.  None if nothing was ever staged.
+    Only the folders are listed; no file is opened.
     """
-    try:
-        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(stage_root)
-    except AnalysisException as err:
-        if path_missing(err):
-            return None
-        raise
-    if "file_name" not in listed.columns:
-        return None
-    files = listed.select(
-        F.lit(feed).alias("feed"), F.col("run_date").cast("string").alias("run_date"),
-        F.col("file_name").cast("string").alias("file_name"), F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"))
+    listed = list_files_per_key(spark, stage_root, ["run_date", "file_name"])
+    files = listed.where(F.col("path").endswith(".csv")).select(F.lit(feed).alias("feed"), *FILE_COLUMNS[1:])
     done = ledger.where(F.col("status") == "loaded").select("path", "modified")
-    return files.join(done, ["path", "modified"], "left_anti")
+    return files.join(done, ["path", "modified"], "left_anti").select(*FILE_COLUMNS)
 
 
 def _parse(text: Column, kind: str) -> tuple[Column, Column]:
@@ -102,24 +93,20 @@ def _parse(text: Column, kind: str) -> tuple[Column, Column]:
     return typed, F.coalesce(F.trim(text) != "", F.lit(False)) & typed.isNull()
 
 
-def read_waiting(spark: SparkSession, stage_root: str, spec: FeedSpec, waiting: DataFrame) -> DataFrame | None:
+def read_waiting(spark: SparkSession, stage_root: str, spec: FeedSpec, waiting: DataFrame) -> DataFrame:
     """Every line of the waiting files as a store record, with its file and two flags.
 
     ``_header`` marks the line that names the columns as this feed stages them, ``_bad`` a line
-    with a value that does not parse or with too few or too many values.  Only run dates
-    with waiting files are read.
+    with a value that does not parse or with too few or too many values.  Only waiting
+    files are opened.
     """
-    dates = [r[0] for r in waiting.select("run_date").distinct().collect()]
-    if not dates:
-        return None
     names = staged_columns(spec)
-    declared = ", ".join(f"`{n}` string" for n in [*names, "_corrupt", "run_date", "file_name"])
-    lines = (spark.read.schema(declared).options(**CSV_OPTIONS | {"header": "false"})
-             .option("columnNameOfCorruptRecord", "_corrupt").option("basePath", stage_root)
-             .csv([f"{stage_root}/run_date={d}" for d in sorted(dates)]))
-    lines = lines.select("*", F.col("_metadata.file_path").alias("path"),
-                         F.col("_metadata.file_modification_time").alias("modified"))
-    lines = lines.join(waiting.select("path", "modified"), ["path", "modified"], "left_semi")
+    declared = ", ".join(f"`{n}` string" for n in [*names, "_corrupt"])
+    lines = read_files(waiting, stage_root).select(
+        *FILE_COLUMNS, F.explode(F.split("text", "\r\n|\n|\r")).alias("line")).where(F.col("line").rlike(r"[^\x00-\x20]"))
+    lines = lines.select(*FILE_COLUMNS, F.from_csv(
+        "line", declared, CSV_OPTIONS | {"header": "false", "columnNameOfCorruptRecord": "_corrupt"}).alias("_v"))
+    lines = lines.select(*FILE_COLUMNS, "_v.*")
     kinds = {spec.date_col: "date"} | {c.feed: SPARK_TYPES[c.kind] for c in spec.compared}
     parsed = {n: _parse(F.col(f"`{n}`"), kinds[n]) for n in names if n in kinds}
     bad = F.col("_corrupt").isNotNull() | F.col(spec.station_col).isNull() | parsed[spec.date_col][0].isNull()
@@ -130,7 +117,7 @@ def read_waiting(spark: SparkSession, stage_root: str, spec: FeedSpec, waiting:
         header = header & F.col(f"`{n}`").eqNullSafe(n)
     # A line that starts with the name of the station column names columns, rightly or not.
     named = F.coalesce(F.col(spec.station_col) == spec.station_col, F.lit(False))
-    flagged = lines.withColumns({"feed": F.lit(spec.name), "_header": header, "_named": named, "_bad": bad})
+    flagged = lines.withColumns({"_header": header, "_named": named, "_bad": bad})
     typed = flagged.withColumns({n: value for n, (value, _) in parsed.items()})
     return staged_as_records(typed, spec, [*FILE_COLUMNS, "_header", "_named", "_bad"])
 
@@ -154,18 +141,16 @@ def load_backlog(spark: SparkSession, store: SnapshotStore, staged: dict[FeedSpe
     lines = None
     for spec, root in staged.items():
         root = root.rstrip("/")
-        waiting = waiting_files(spark, root, spec.name, ledger)
-        part = None if waiting is None else read_waiting(spark, root, spec, waiting)
-        if part is not None:
-            lines = part if lines is None else lines.unionByName(part)
+        part = read_waiting(spark, root, spec, waiting_files(spark, root, spec.name, ledger))
+        lines = part if lines is None else lines.unionByName(part)
     columns = record_columns(next(iter(staged)))
     records = store.read()
-    if lines is None:
-        return LoadResult(records.limit(0), ledger.limit(0))
     # Written once, so that statuses and records come from one reading of the files.
     folder = work_dir(spark, "staged_lines")
     lines.write.parquet(folder)
     lines = spark.read.parquet(folder)
+    if lines.isEmpty():
+        return LoadResult(records.limit(0), ledger.limit(0))
     tried = lines.groupBy(*FILE_COLUMNS).agg(
         F.count_if(~F.col("_named")).alias("rows"),
         F.when(F.bool_or("_header") & ~F.bool_or(F.col("_bad") & ~F.col("_named")), "loaded")
