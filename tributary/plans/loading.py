@@ -103,7 +103,8 @@ def read_waiting(spark: SparkSession, stage_root: str, spec: FeedSpec, waiting:
     names = staged_columns(spec)
     declared = ", ".join(f"`{n}` string" for n in [*names, "_corrupt"])
     lines = read_files(waiting, stage_root).select(
-        *FILE_COLUMNS, F.explode(F.split("text", "\r\n|\n|\r")).alias("line")).where(F.col("line").rlike(r"[^\x00-\x20]"))
+        *FILE_COLUMNS, F.explode(F.split("text", "\r\n|\n|\r")).alias("line"))
+    lines = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
     lines = lines.select(*FILE_COLUMNS, F.from_csv(
         "line", declared, CSV_OPTIONS | {"header": "false", "columnNameOfCorruptRecord": "_corrupt"}).alias("_v"))
     lines = lines.select(*FILE_COLUMNS, "_v.*")
