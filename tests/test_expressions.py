@@ -54,6 +54,12 @@ def test_record_day_ignores_the_offset(spark):
     assert got == [dt.date(2023, 5, 1), dt.date(2024, 3, 5), dt.date(2024, 3, 5), None]
 
 
+def test_record_day_takes_only_whole_iso_dates(spark):
+    texts = ["2023-5-1", "2023-05-1 ", "2023-05-1T", " 2023-05-01", "2023", "12345-01-1", "2023-02-30", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(record_day("t")).collect()] == [None] * len(texts)
+
+
 def test_station_id_text(spark):
     df = spark.createDataFrame([(123.0,), (None,), (100123.0,)], "v double")
     assert [r[0] for r in df.select(station_id_text("v")).collect()] == ["123", None, "100123"]

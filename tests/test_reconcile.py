@@ -140,3 +140,13 @@ def test_station_comparison(spark):
            for r in reconcile.classify_stations(catalog, stored, HYDRO).collect()}
     assert got == {"S1": ("unchanged", "stored", 9), "S2": ("create", "n", 7),
                    "S3": ("unchanged", "s", 7)}
+
+
+def test_records_are_read_once_when_patches_replace_them(spark, scratch):
+    spark.createDataFrame([(1, 10, "old"), (2, 10, "old"), (2, 99, "old"), (None, 10, "old")],
+                          "id long, day int, v string").write.parquet(f"{scratch}/records")
+    records = spark.read.parquet(f"{scratch}/records")
+    patches = spark.createDataFrame([(2, 10, "new")], records.schema)
+    out = reconcile.replace_records(records, patches, F.col("day") < 50)
+    assert len(out._jdf.queryExecution().executedPlan().toString().split("FileScan parquet")) == 2
+    assert {tuple(r) for r in out.collect()} == {(1, 10, "old"), (2, 10, "new"), (2, 99, "old"), (None, 10, "old")}

@@ -146,15 +146,14 @@ def patch_records(updates: DataFrame, records: DataFrame, spec: FeedSpec) -> Dat
 def replace_records(records: DataFrame, patches: DataFrame, in_scope: Column | None = None) -> DataFrame:
     """All records, with patched records in place of their originals.
 
-    Only records matching ``in_scope`` can be patched; the others pass
-    straight through without a shuffle.  The row count never changes.
+    Only records matching ``in_scope`` can be patched; the others stay.  The
+    records are read once.  The row count never changes.
     """
-    if in_scope is None:
-        return records.join(patches.select("id"), "id", "left_anti").unionByName(patches)
-    scope = F.coalesce(in_scope, F.lit(False))
-    outside = records.where(~scope)
-    inside = records.where(scope).join(patches.select("id"), "id", "left_anti")
-    return outside.unionByName(inside).unionByName(patches.select(*records.columns))
+    ids = patches.select(F.col("id").alias("_patch_id"))
+    replaced = F.col("id") == F.col("_patch_id")
+    if in_scope is not None:
+        replaced &= F.coalesce(in_scope, F.lit(False))
+    return records.join(ids, replaced, "left_anti").unionByName(patches)
 
 
 def summarize_actions(classified: DataFrame, station_col: str) -> DataFrame:

@@ -111,6 +111,12 @@ def label_once(incoming: DataFrame, records: DataFrame, spec: FeedSpec, window:
     return classified, inserts
 
 
+def write_patches(patches: DataFrame, folder: str) -> DataFrame:
+    """The patches, written to ``folder`` once: a new version reads their ids and their rows."""
+    patches.write.mode("overwrite").parquet(f"{folder}/patches")
+    return patches.sparkSession.read.parquet(f"{folder}/patches")
+
+
 def staged_columns(spec: FeedSpec) -> list[str]:
     """The columns of a feed's staged files: its own and the constant fields of the upload."""
     names = [spec.name_col] if spec.name_col else []
@@ -158,6 +164,7 @@ def sync_feed_observations(spark: SparkSession, spec: FeedSpec, incoming: DataFr
     # again in full.  Only the months of the padded window can hold patched records,
     # so only they are rewritten; without updates there is nothing to commit.
     if not updates.isEmpty():
+        patches = write_patches(patches, run_path)
         months = months_between(window.padded_start, window.padded_end)
         month_rows = reconcile.replace_records(records.where(in_months(months)), patches)
         path = store.commit_months(month_rows, months, key)
@@ -361,7 +368,7 @@ def backfill_feed(spark: SparkSession, t: Tables, spec: FeedSpec, history: DateW
         classified, inserts = label_once(prepare(t, window), records, spec, window, folder)
         patches = reconcile.patch_records(classified.where(F.col("action") == "update"),
                                           stored_in_window(records, window), spec)
-        patches.write.mode("overwrite").parquet(f"{folder}/patches")
+        write_patches(patches, folder)
         stage_per_station(staged_rows(inserts, spec),
                           f"{root}/staged/{spec.name}", spec.station_col, str(window.end))
         ledger.mark(key, folder)
